@@ -68,11 +68,10 @@ def no_nan(x: Column) -> Column:
 def json_number(v: Column) -> Column:
     """A variant holding a JSON number or quoted numeric text, as a double.
 
-    Null, NaN, other text, booleans, lists and objects give null.
+    The value is read as text and cast, so booleans, other text, lists and
+    objects give null; NaN (bare or quoted) gives null too.
     """
-    kind = F.schema_of_variant(v)
-    value = F.try_variant_get(v, "$", "double")
-    return F.when(kind != F.lit("BOOLEAN"), no_nan(value))
+    return no_nan(F.try_variant_get(v, "$", "string").try_cast("double"))
 
 
 def json_integer(v: Column) -> Column:

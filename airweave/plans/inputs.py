@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airweave.operators import cities as city_ops
 from airweave.operators import combine as combine_ops
+from airweave.operators import hourly as hourly_ops
 from airweave.operators import pollution as pollution_ops
 from airweave.operators import weather as weather_ops
 from airweave.session import configure
@@ -44,6 +46,11 @@ class Inputs:
     def stored_combined(self) -> DataFrame:
         return read_table(self.spark, self.root, "stored_combined")
 
+    @cached_property
+    def slugs(self) -> DataFrame:
+        """Every listed name with its slug and whether the slug is shared."""
+        return city_ops.city_slugs(self.city_list)
+
     @cached_property
     def cities(self) -> DataFrame:
         """Listed cities by slug, broadcast when the list is of bounded size."""
@@ -72,3 +79,21 @@ class Inputs:
     @cached_property
     def weather_unzip(self) -> DataFrame:
         return weather_ops.weather_unzip(self.weather_raw)
+
+    @cached_property
+    def daytime_readings(self) -> DataFrame:
+        return pollution_ops.daytime_readings(self.pollution_raw)
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return hourly_ops.distinct_hourly_readings(self.pollution_readings)
+
+    @cached_property
+    def payload_summaries(self) -> DataFrame:
+        return pollution_ops.payload_summaries(self.pollution_raw, self.cities)
+
+    @cached_property
+    def listed_weather_rows(self) -> DataFrame:
+        """Unzipped weather rows with a date, of listed cities only."""
+        listed = self.cities.select(F.col("slug").alias("city_name"))
+        return self.weather_unzip.where(F.col("time").isNotNull()).join(listed, "city_name", "left_semi")

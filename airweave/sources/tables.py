@@ -29,7 +29,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def raw_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Landed files of one feed: ``city, file_name, fetched_at, n_bytes, body``."""
-    return read_table(spark, root, f"{feed}_raw").select(*RAW)
+    return spread_small_scan(read_table(spark, root, f"{feed}_raw").select(*RAW))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    Parsing a body is the costly per-row step, and a Parquet split cannot be
+    smaller than a row group, so a small table with few row groups would be
+    parsed by a few tasks only.  Such a scan is redistributed round-robin; a
+    large scan already has more splits than cores and is left unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_tables(spark: SparkSession, root: str) -> DataFrame:
