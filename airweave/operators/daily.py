@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airweave.columns import COMBINED, METRICS
+from airweave.columns import COMBINED, METRICS, WEATHER_DAILY
 from airweave.functions import day_of_one_day_file
 from airweave.operators.pollution import payload_summaries
 from airweave.operators.weather import weather_rows_of_versions
@@ -21,15 +21,21 @@ from airweave.operators.raw import keep_newest, latest_keys
 
 def _run_files(raw: DataFrame, first: str, last: str, as_of: str, lag_days: int) -> DataFrame:
     """Files named for a run date in ``[first, last]`` that is at least
-    ``lag_days`` older than ``as_of``."""
+    ``lag_days`` older than ``as_of``.
+
+    One-day files are named ``YYYY-MM-DD.json``, so the plain string range on
+    ``file_name`` is pushed to the Parquet scan and skips row groups of other
+    days before the exact date test runs.
+    """
     day = day_of_one_day_file("file_name")
     newest_run = F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), lag_days)
-    return raw.where(
+    in_range = (F.col("file_name") >= F.lit(first)) & (F.col("file_name") <= F.lit(f"{last}.json"))
+    return raw.where(in_range).where(
         day.between(F.to_date(F.lit(first)), F.to_date(F.lit(last))) & (day <= newest_run)
     )
 
 
-def daily_runs(
+def daily_parts(
     pollution_raw: DataFrame,
     weather_raw: DataFrame,
     cities: DataFrame,
@@ -37,11 +43,12 @@ def daily_runs(
     last: str,
     as_of: str,
     lag_days: int = 2,
-) -> DataFrame:
-    """Combined rows of the daily runs for every run date in ``[first, last]``.
+) -> tuple[DataFrame, DataFrame]:
+    """Pollution summaries and weather rows of the daily runs in ``[first, last]``.
 
-    Columns: the 24 combined columns and ``run_date``.  A city gives at most
-    one row per run date.
+    Pollution: one row per one-day file (``POLLUTION_DAILY`` columns, ``batch``
+    and ``run_date``).  Weather: per file and date the row of the first
+    position (``WEATHER_DAILY`` columns, ``batch`` and ``run_date``).
     """
     p_raw = _run_files(pollution_raw, first, last, as_of, lag_days)
     w_raw = _run_files(weather_raw, first, last, as_of, lag_days)
@@ -49,12 +56,34 @@ def daily_runs(
     rows = weather_rows_of_versions(w_raw).where(F.col("time").isNotNull())
     rows = rows.join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
     newest = keep_newest(rows, latest_keys(w_raw), ["pos"])
-    first_pos = F.min(F.struct("pos", *METRICS)).alias("w")
+    first_pos = F.min(F.struct("pos", *METRICS, "lat", "lon")).alias("w")
     weather = (
         newest.groupBy(F.col("city").alias("city_name"), "batch", "time")
         .agg(first_pos)
-        .select("city_name", "batch", "time", *[F.col("w")[m].alias(m) for m in METRICS])
+        .select("city_name", "batch", "time", *[F.col("w")[m].alias(m) for m in [*METRICS, "lat", "lon"]])
+        .join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name")
+        .withColumn("run_date", day_of_one_day_file(F.concat("batch", F.lit(".json"))))
+        .select(*WEATHER_DAILY, "batch", "run_date")
     )
+    return pollution, weather
+
+
+def daily_runs(
+    pollution_raw: DataFrame,
+    weather_raw: DataFrame,
+    cities: DataFrame,
+    first: str,
+    last: str,
+    as_of: str,
+    lag_days: int = 2,
+) -> DataFrame:
+    """Combined rows of the daily runs for every run date in ``[first, last]``.
+
+    Columns: the 24 combined columns and ``run_date``.  A city gives at most
+    one row per run date.
+    """
+    pollution, weather = daily_parts(pollution_raw, weather_raw, cities, first, last, as_of, lag_days)
+    weather = weather.select("city_name", "batch", "time", *METRICS)
     return pollution.join(weather, ["city_name", "batch", "time"]).select(*COMBINED, "run_date")
 
 

@@ -70,4 +70,4 @@ def pending_requests(plan: DataFrame, raw_versions: DataFrame, as_of: str, lag_d
         "feed", F.col("city").alias("city_name"), F.col("file_name")
     )
     keyed = available.withColumn("file_name", F.concat(F.col("batch"), F.lit(".json")))
-    return keyed.join(landed, ["feed", "city_name", "file_name"], "left_anti").drop("file_name")
+    return keyed.join(landed, ["feed", "city_name", "file_name"], "left_anti").select(*plan.columns)

@@ -23,7 +23,7 @@ from airweave.operators import requests as RQ
 from airweave.operators import models as M
 from airweave.plans.inputs import Inputs
 from airweave.sinks import export as X
-from airweave.sinks.store import merge_city_days
+from airweave.sinks.store import merge_city_days, staging_path
 
 # Default parameters of the parameterised jobs.
 DAY = "2025-07-15"
@@ -103,15 +103,15 @@ def daily_run(spark: SparkSession, root: str, run_date: str = DAY, as_of: str =
 def catchup_replay(spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF) -> DataFrame:
     """The store after replaying every daily run of ``[first, last]`` in order.
 
-    Where several runs give the same city-day the latest run wins, so the
-    replay equals one merge of each city-day's latest run row into the store.
-    ``airweave.plans.daily.replay_runs`` commits the runs one by one instead.
+    The store starts as ``stored_combined`` and lives in a fresh folder below
+    the session's checkpoint folder; each run's upsert is committed before the
+    next run, so the latest run wins where runs give the same city-day.
     """
+    from airweave.plans.daily import replay_runs
+
     inp = Inputs(spark, root)
     runs = D.daily_runs(inp.pollution_raw, inp.weather_raw, inp.cities, first, last, as_of)
-    latest = runs.groupBy("city_name", "time").agg(F.max("run_date").alias("run_date"))
-    winners = runs.join(latest, ["city_name", "time", "run_date"], "left_semi").select(*COMBINED)
-    return merge_city_days(inp.stored_combined.select(*COMBINED), winners)
+    return replay_runs(spark, inp.stored_combined, runs, first, last, staging_path(spark, "replay-store"))
 
 
 def store_upsert(spark: SparkSession, root: str) -> DataFrame:

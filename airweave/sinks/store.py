@@ -28,7 +28,7 @@ def merge_city_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     same fresh rows twice gives the same result as once.
     """
     columns = stored.columns
-    kept = stored.join(fresh.select(*KEYS).distinct(), KEYS, "left_anti")
+    kept = stored.join(fresh.select(*KEYS).distinct(), KEYS, "left_anti").select(*columns)
     return kept.unionByName(fresh.select(*columns))
 
 
@@ -61,7 +61,7 @@ def upsert_store(spark: SparkSession, path: str, fresh: DataFrame, schema: T.Str
     overwritten from the staged copy, never while it is being read.  A
     ``fresh`` with no rows leaves the store untouched.
     """
-    fresh = fresh.select(*schema.fieldNames())
+    fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     days = fresh.select("time").distinct()
     touched = days.count()
     if touched == 0:
