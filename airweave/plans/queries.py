@@ -154,6 +154,30 @@ def pending_requests(
     return RQ.pending_requests(plan, versions, as_of)
 
 
+def _pending_fetches(spark: SparkSession, root: str, feed: str, first: str, last: str, as_of: str) -> DataFrame:
+    from airweave.sources.feeds import request_urls
+
+    return request_urls(pending_requests(spark, root, first, last, as_of)).where(F.col("feed") == feed)
+
+
+def fetch_pollution(
+    spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF_TIME
+) -> DataFrame:
+    """The pollution requests a fetch would send now, with their URLs (key left out).
+
+    ``airweave.sources.feeds.fetch`` sends them and ``land`` appends the
+    responses to the raw table.
+    """
+    return _pending_fetches(spark, root, "pollution", first, last, as_of)
+
+
+def fetch_weather(
+    spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF_TIME
+) -> DataFrame:
+    """The weather requests a fetch would send now, with their URLs."""
+    return _pending_fetches(spark, root, "weather", first, last, as_of)
+
+
 # Coverage and reconciliation ----------------------------------------------
 
 
