@@ -44,3 +44,13 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+# The same table in SQL over the ``city_list`` table, for checking
+# ``city_slugs`` against an independent engine.
+CITY_SLUGS_SQL = """
+SELECT name,
+       replace(lower(name), ' ', '_') AS slug,
+       count(*) OVER (PARTITION BY replace(lower(name), ' ', '_')) > 1 AS shared
+FROM city_list
+"""

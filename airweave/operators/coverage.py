@@ -220,9 +220,32 @@ def stored_vs_recomputed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def stored_duplicates(stored: DataFrame) -> DataFrame:
     """City-days stored more than once and how many distinct rows they hold.
 
-    ``distinct`` compares rows with null equal to null and NaN equal to NaN.
+    ``variants`` compares rows with null equal to null and NaN equal to NaN.
+    Rows are first counted per distinct row (map-side combined), then those
+    counts are summed per city-day, so no join is needed and city-days with a
+    null key are kept like any other.
     """
     keys = ["city_name", "time"]
-    counted = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
-    variants = stored.select(*COMBINED).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("variants"))
-    return counted.join(variants, keys)
+    per_row = stored.groupBy(*COMBINED).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_row.groupBy(*keys)
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"))
+        .where(F.col("rows") >= 2)
+    )
+
+
+# ``stored_duplicates`` in SQL over ``stored_combined``; DISTINCT treats null as
+# equal to null and NaN as equal to NaN, as the Spark version does.
+STORED_DUPLICATES_SQL = """
+WITH counted AS (
+    SELECT city_name, time, count(*) AS rows
+    FROM stored_combined GROUP BY city_name, time HAVING count(*) >= 2
+),
+variants AS (
+    SELECT city_name, time, count(*) AS variants
+    FROM (SELECT DISTINCT * FROM stored_combined) GROUP BY city_name, time
+)
+SELECT c.city_name, c.time, c.rows, v.variants
+FROM counted c JOIN variants v
+  ON c.city_name IS NOT DISTINCT FROM v.city_name AND c.time IS NOT DISTINCT FROM v.time
+"""

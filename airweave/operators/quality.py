@@ -251,3 +251,51 @@ def unknown_city_folders(raw: DataFrame, feed: str, slugs: DataFrame) -> DataFra
         .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("rows"))
         .select(F.lit(feed).alias("feed"), "city", "files", "rows")
     )
+
+
+# Both raw tables as one, tagged with their feed, for the SQL versions below.
+_BOTH_FEEDS_SQL = """
+SELECT 'pollution' AS feed, * FROM pollution_raw
+UNION ALL
+SELECT 'weather' AS feed, * FROM weather_raw
+"""
+
+# ``latest_raw_versions`` in SQL: per feed and landed path, the newest row's
+# fetch time and size, distinct fetch times and all copies.
+LATEST_RAW_VERSIONS_SQL = f"""
+WITH raw AS ({_BOTH_FEEDS_SQL}),
+newest AS (
+    SELECT feed, city, file_name, fetched_at, n_bytes FROM (
+        SELECT *, row_number() OVER (
+                   PARTITION BY feed, city, file_name
+                   ORDER BY fetched_at DESC NULLS LAST, n_bytes DESC NULLS LAST
+               ) AS pick
+        FROM raw
+    ) WHERE pick = 1
+),
+counted AS (
+    SELECT feed, city, file_name, count(DISTINCT fetched_at) AS versions, count(*) AS copies
+    FROM raw GROUP BY feed, city, file_name
+)
+SELECT n.feed, n.city, n.file_name,
+       CASE WHEN suffix(n.file_name, '.json') THEN left(n.file_name, length(n.file_name) - 5) END AS batch,
+       n.fetched_at, n.n_bytes, c.versions, c.copies
+FROM newest n JOIN counted c
+  ON n.feed = c.feed AND n.city IS NOT DISTINCT FROM c.city AND n.file_name IS NOT DISTINCT FROM c.file_name
+"""
+
+# ``late_arrivals`` in SQL: one-day files with the days between the day they
+# cover and the UTC date they landed; more than 7 days is late.
+LATE_ARRIVALS_SQL = f"""
+WITH raw AS ({_BOTH_FEEDS_SQL}),
+dated AS (
+    SELECT DISTINCT feed, city, file_name, fetched_at,
+           try_cast(left(file_name, 10) AS DATE) AS day
+    FROM raw
+    WHERE regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.json')
+)
+SELECT feed, city, file_name, fetched_at, day,
+       CAST(date_diff('day', day, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS lag_days,
+       date_diff('day', day, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) > 7 AS late
+FROM dated WHERE day IS NOT NULL
+"""

@@ -71,3 +71,44 @@ def pending_requests(plan: DataFrame, raw_versions: DataFrame, as_of: str, lag_d
     )
     keyed = available.withColumn("file_name", F.concat(F.col("batch"), F.lit(".json")))
     return keyed.join(landed, ["feed", "city_name", "file_name"], "left_anti").select(*plan.columns)
+
+
+# Listed cities in SQL: one row per slug, the smallest name's row.
+_LISTED_CITIES_SQL = """
+SELECT slug, latitude, longitude FROM (
+    SELECT replace(lower(name), ' ', '_') AS slug, name, latitude, longitude,
+           row_number() OVER (
+               PARTITION BY replace(lower(name), ' ', '_')
+               ORDER BY name NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, population NULLS FIRST
+           ) AS pick
+    FROM city_list
+) WHERE pick = 1
+"""
+
+# ``request_plan`` in SQL with its default range 2025-06-06 to 2025-09-30 and
+# as_of 2025-10-05T00:00:00Z, for checking the Spark plan.
+REQUEST_PLAN_SQL = f"""
+WITH listed AS ({_LISTED_CITIES_SQL}),
+days AS (
+    SELECT CAST(d AS DATE) AS day
+    FROM generate_series(TIMESTAMP '2025-06-06', TIMESTAMP '2025-09-30', INTERVAL 1 DAY) AS t(d)
+),
+feeds AS (SELECT * FROM (VALUES ('pollution'), ('weather')) AS f(feed))
+SELECT slug AS city_name, feed, day, strftime(day, '%Y-%m-%d') AS batch,
+       CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) AS start_epoch,
+       least(CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) + 86400,
+             CAST(epoch(TIMESTAMP '2025-10-05 00:00:00') AS BIGINT)) AS end_epoch,
+       latitude, longitude
+FROM listed, feeds, days
+"""
+
+# ``backfill_requests`` in SQL with its default range 2023-01-01 to 2025-06-05.
+BACKFILL_REQUESTS_SQL = f"""
+WITH listed AS ({_LISTED_CITIES_SQL}),
+feeds AS (SELECT * FROM (VALUES ('pollution'), ('weather')) AS f(feed))
+SELECT slug AS city_name, feed, 'full_2023-01-01_2025-06-05' AS batch,
+       CAST(epoch(TIMESTAMP '2023-01-01 00:00:00') AS BIGINT) AS start_epoch,
+       CAST(epoch(TIMESTAMP '2025-06-06 00:00:00') AS BIGINT) AS end_epoch,
+       latitude, longitude
+FROM listed, feeds
+"""
