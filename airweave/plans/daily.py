@@ -101,10 +101,17 @@ def replay_runs(
     runs.select(*COMBINED, "run_date").write.mode("overwrite").partitionBy("run_date").parquet(staged)
     run_schema = T.StructType([*schema.fields, T.StructField("run_date", T.DateType())])
     staged_runs = spark.read.schema(run_schema).parquet(staged)
-    # Run dates without rows would leave the store as it is; the list of the
-    # others holds at most one value per day of the period.
-    produced = {r.run_date.isoformat() for r in staged_runs.select("run_date").distinct().collect()}
+    # The days each run writes, found in one job.  A run reads only the
+    # one-day files named for its date, so it writes a few days at most and
+    # the list grows with the period, not with the number of cities.  Run
+    # dates without rows would leave the store as it is and are skipped.
+    produced: dict[str, list] = {}
+    for r in staged_runs.select("run_date", "time").distinct().collect():
+        produced.setdefault(r.run_date.isoformat(), []).append(r.time)
+    # Days the store holds: at most one value per calendar day.  Each upsert
+    # adds its own days, so the store is never listed again.
+    present = {r.time for r in read_store(spark, store_path, schema).select("time").distinct().collect() if r.time}
     for run_date in [d for d in _dates(first, last) if d in produced]:
         fresh = staged_runs.where(F.col("run_date") == F.lit(run_date).cast("date")).select(*COMBINED)
-        upsert_store(spark, store_path, fresh, schema)
+        upsert_store(spark, store_path, fresh, schema, days=produced[run_date], present=present)
     return read_store(spark, store_path, schema)

@@ -2,8 +2,8 @@
 
 A store is a Parquet folder partitioned by ``time``.  An upsert replaces only
 the city-days the new rows cover: it reads the stored partitions of those
-days, drops the replaced city-days, adds the new rows, stages the result and
-then overwrites exactly those day partitions (dynamic partition overwrite).
+days, drops the replaced city-days, adds the new rows and overwrites exactly
+those day partitions (dynamic partition overwrite).
 Nothing else in the store is rewritten.
 """
 
@@ -53,28 +53,66 @@ def staging_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/staging/{name}-{uuid.uuid4().hex}"
 
 
-def upsert_store(spark: SparkSession, path: str, fresh: DataFrame, schema: T.StructType) -> int:
+def read_store_days(spark: SparkSession, path: str, schema: T.StructType, days: list) -> DataFrame:
+    """The day partitions ``days`` of a store, read by folder.
+
+    Only those folders are listed, so the cost does not grow with the number
+    of days the store holds.  Every day must have a folder in the store.
+    """
+    folders = [f"{path}/time={d.isoformat()}" for d in days]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+
+
+def upsert_store(
+    spark: SparkSession,
+    path: str,
+    fresh: DataFrame,
+    schema: T.StructType,
+    days: list | None = None,
+    present: set | None = None,
+) -> int:
     """Replaces the city-days of ``fresh`` in the store at ``path``.
 
     Returns the number of day partitions rewritten.  The merge reads the
-    store's own partitions, so its result is staged first and the store is
-    overwritten from the staged copy, never while it is being read.  A
+    store's own partitions and writes them back with dynamic partition
+    overwrite: the output is staged by the commit protocol and the touched day
+    folders are replaced only at job commit, after every task that reads them
+    (retries and recomputed shuffle stages included) has finished.  A
     ``fresh`` with no rows leaves the store untouched.
+
+    ``days``, when the caller already knows them, lists every ``time`` of
+    ``fresh``; the store scan is then pruned to those partition folders by a
+    literal filter and no job is spent finding them.  ``present``, the days
+    the store holds, lets the merge read just the folders of ``days`` without
+    listing the whole store; the caller keeps it up to date.
     """
     fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    days = fresh.select("time").distinct()
-    touched = days.count()
+    if days is not None:
+        touched = len(days)
+        day_filter = F.col("time").isin(list(days))
+    else:
+        day_rows = fresh.select("time").distinct()
+        touched = day_rows.count()
     if touched == 0:
         return 0
+    if days is not None and present is not None:
+        kept = [d for d in days if d in present]
+        merged = merge_city_days(read_store_days(spark, path, schema, kept), fresh) if kept else fresh
+        write_by_day(merged.select(*schema.fieldNames()), path)
+        present.update(days)
+        return touched
     try:
         stored = read_store(spark, path, schema)
-        stored_days = stored.join(F.broadcast(days), "time", "left_semi") if touched <= 100_000 else stored.join(days, "time", "left_semi")
+        if days is not None:
+            stored_days = stored.where(day_filter)
+        elif touched <= 100_000:
+            stored_days = stored.join(F.broadcast(day_rows), "time", "left_semi")
+        else:
+            stored_days = stored.join(day_rows, "time", "left_semi")
         merged = merge_city_days(stored_days, fresh)
     except Exception as err:  # a store that does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         merged = fresh
-    staged = staging_path(spark, "upsert")
-    merged.write.mode("overwrite").parquet(staged)
-    write_by_day(spark.read.schema(schema).parquet(staged).select(*schema.fieldNames()), path)
+    write_by_day(merged.select(*schema.fieldNames()), path)
     return touched
