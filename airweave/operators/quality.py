@@ -299,3 +299,14 @@ SELECT feed, city, file_name, fetched_at, day,
        date_diff('day', day, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) > 7 AS late
 FROM dated WHERE day IS NOT NULL
 """
+
+# ``unknown_city_folders`` in SQL: folders of either feed whose city is no
+# listed slug, with their distinct file names and all rows.
+UNKNOWN_CITY_FOLDERS_SQL = f"""
+WITH raw AS ({_BOTH_FEEDS_SQL}),
+slugs AS (SELECT DISTINCT replace(lower(name), ' ', '_') AS slug FROM city_list)
+SELECT feed, city, count(DISTINCT file_name) AS files, count(*) AS rows
+FROM raw
+WHERE NOT EXISTS (SELECT 1 FROM slugs WHERE slugs.slug = raw.city)
+GROUP BY feed, city
+"""

@@ -112,3 +112,31 @@ SELECT slug AS city_name, feed, 'full_2023-01-01_2025-06-05' AS batch,
        latitude, longitude
 FROM listed, feeds
 """
+
+# ``pending_requests`` in SQL with the ``request_plan`` defaults: planned days
+# on or before as_of's date minus 2 days whose file has no newest version over
+# 100 bytes in the same feed's table.
+PENDING_REQUESTS_SQL = f"""
+WITH plan AS ({REQUEST_PLAN_SQL}),
+raw AS (
+    SELECT 'pollution' AS feed, city, file_name, fetched_at, n_bytes FROM pollution_raw
+    UNION ALL
+    SELECT 'weather' AS feed, city, file_name, fetched_at, n_bytes FROM weather_raw
+),
+newest AS (
+    SELECT feed, city, file_name, n_bytes FROM (
+        SELECT *, row_number() OVER (
+                   PARTITION BY feed, city, file_name
+                   ORDER BY fetched_at DESC NULLS LAST, n_bytes DESC NULLS LAST
+               ) AS pick
+        FROM raw
+    ) WHERE pick = 1
+)
+SELECT * FROM plan
+WHERE day <= DATE '2025-10-05' - INTERVAL 2 DAY
+  AND NOT EXISTS (
+      SELECT 1 FROM newest n
+      WHERE n.feed = plan.feed AND n.city = plan.city_name
+        AND n.file_name = plan.batch || '.json' AND n.n_bytes > 100
+  )
+"""

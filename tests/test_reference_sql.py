@@ -17,6 +17,8 @@ CASES = {
     "stored_duplicates": (q.stored_duplicates, coverage.STORED_DUPLICATES_SQL, ["city_name", "time"]),
     "latest_raw_versions": (q.latest_raw_versions, quality.LATEST_RAW_VERSIONS_SQL, ["feed", "city", "file_name"]),
     "late_arrivals": (q.late_arrivals, quality.LATE_ARRIVALS_SQL, ["feed", "city", "file_name", "fetched_at"]),
+    "unknown_city_folders": (q.unknown_city_folders, quality.UNKNOWN_CITY_FOLDERS_SQL, ["feed", "city"]),
+    "pending_requests": (q.pending_requests, requests.PENDING_REQUESTS_SQL, ["city_name", "feed", "day"]),
 }
 
 
