@@ -104,7 +104,7 @@ def _pack(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True], ignore_index=True)
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), length)
-        return group.assign(sequence_id=group["group_no"] * 2**32 + bins, offset=offsets)
+        return group.assign(sequence_id=group.pop("group_no") * 2**32 + bins, offset=offsets)
 
     return pack
 
@@ -136,22 +136,22 @@ def pack_documents(
 def packed_sequences(
     docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The sequences themselves: ``sequence_id, n_tokens, doc_ids, starts, ids``.
+    """The sequences themselves: ``sequence_id, n_tokens, doc_ids, starts, offsets, ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids without padding;
-    ``doc_ids`` names the documents in their order in the sequence, and
-    ``starts`` where each of them begins there.
+    ``ids`` holds little-endian unsigned 32-bit token ids without padding.  For
+    each piece in its order there, ``doc_ids`` names its document, ``starts``
+    where it begins in the document, and ``offsets`` where in the sequence.
     """
     pack = _pack(length)
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         placed = pack(group).sort_values(["sequence_id", "offset"])
         rows = placed.groupby("sequence_id", sort=False).agg(
-            n_tokens=("length", "sum"), doc_ids=("doc_id", list), starts=("offset", list), ids=("ids", b"".join)
+            n_tokens=("length", "sum"), doc_ids=("doc_id", list), starts=("start", list), offsets=("offset", list), ids=("ids", b"".join)
         )
         return rows.reset_index()
 
     pieces = _groups(docs, tokenizer, length, end_id, True, key, text)
     return pieces.groupBy("group_no").applyInPandas(
-        fill, "sequence_id long, n_tokens long, doc_ids array<long>, starts array<long>, ids binary"
+        fill, "sequence_id long, n_tokens long, doc_ids array<long>, starts array<long>, offsets array<long>, ids binary"
     )
