@@ -21,18 +21,26 @@ from airweave.llm.repeats import Passages, kept_parts, mixed, repeated_spans, wi
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 32
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 
 
-def _names(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of rows of keys, and each row's rank; equal rows have equal ranks from 1."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        own = key[order]
-        new[1:] |= own[1:] != own[:-1]
+def _packed(*keys: np.ndarray) -> np.ndarray:
+    """Rows of keys as one number each, in the same order."""
+    packed = keys[0]
+    for key in keys[1:]:
+        span = int(key.max(initial=0)) + 1
+        if (int(packed.max(initial=0)) + 1) * span >= 1 << 63:
+            packed = np.unique(packed, return_inverse=True)[1]
+        packed = packed * span + key
+    return packed
+
+
+def _names(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of packed rows, and each row's rank; equal rows have equal ranks from 1."""
+    order = np.argsort(rows)
+    ordered = rows[order]
     rank = np.empty(len(order), np.int64)
-    rank[order] = np.cumsum(new) + 1
+    rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
     return order, rank
 
 
@@ -45,63 +53,61 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     # Places 1 and 2 of every three; one more at the end where the last remaining suffix needs it.
     one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([one, two])
-    order, name = _names(s[sample], s[sample + 1], s[sample + 2])
+    order, name = _names(_packed(s[sample], s[sample + 1], s[sample + 2]))
     if name.max() < len(sample):
         order = suffix_array(name)
     rank = np.zeros(n + 3, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     sampled = sample[order]
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
+    key = _packed(s[rest], rank[rest + 1])
+    rest = rest[np.argsort(key)]
     # A remaining suffix comes after all smaller ones of its own kind and of both kinds of samples.
     before = np.arange(len(rest))
-    size = n + 3
-    ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    before += np.searchsorted(s[ones] * size + rank[ones + 1], s[rest] * size + rank[rest + 1])
-    pairs = np.concatenate([twos, rest])
-    _, pair = _names(s[pairs], s[pairs + 1])
-    key = pair * size + rank[pairs + 2]
-    before += np.searchsorted(key[: len(twos)], key[len(twos) :])
+    for kind in (1, 2):
+        own = sampled[sampled % 3 == kind]
+        both = np.concatenate([own, rest])
+        key = _packed(*(s[both + i] for i in range(kind)), rank[both + kind])
+        before += np.searchsorted(key[: len(own)], key[len(own) :])
     merged = np.full(len(sampled) + len(rest), -1, np.int64)
     merged[before] = rest
     merged[merged < 0] = sampled
     return merged[merged < n]
 
 
-def later_windows(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
-    """Which of the windows at ``starts`` also start earlier, by document and place."""
+def later_windows(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Which of the windows at ``starts`` equal one further left in ``text``."""
     at = np.full(len(text), -1, np.int64)
     at[starts] = np.arange(len(starts))
     order = at[suffix_array(text.astype(np.int64) + 1)]
     order = order[order >= 0]
-    eight = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(8, np.uint8)]), 8)
+    # Neighbours are compared eight bytes at a time, and only as long as they agree.
+    eight = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(8, np.uint8)), 8)
     same = np.arange(1, len(order))
     for offset in [*range(0, window - 8, 8), window - 8]:
         a, b = starts[order[same - 1]] + offset, starts[order[same]] + offset
-        same = same[(eight[a] == eight[b]).all(1)]
+        same = same[eight[a].view(np.uint64)[:, 0] == eight[b].view(np.uint64)[:, 0]]
     new = np.ones(len(order), bool)
     new[same] = False
-    group = np.empty(len(order), np.int64)
-    group[order] = np.cumsum(new)
-    by_place = np.lexsort((place, doc, group))
-    later = np.zeros(len(order), bool)
-    later[by_place[1:]] = group[by_place[1:]] == group[by_place[:-1]]
+    later = np.ones(len(order), bool)
+    later[np.minimum.reduceat(order, np.flatnonzero(new))] = False
     return later
 
 
 def _spans(rows: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
+    """Repeats among passages sorted by anchor, document and place.
+
+    Equal windows have equal anchors, so the one further left is the earlier one.
+    """
     table = pa.Table.from_batches(rows)
     doc, start, windows = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
     text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
     ends = np.cumsum(windows.astype(np.int64) + window - 1)
     nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    starts = np.repeat(np.append(0, ends[:-1]), windows) + nth
-    doc, place = np.repeat(doc, windows), np.repeat(start, windows) + nth
-    later = later_windows(text, starts, doc, place, window)
-    order = np.lexsort((place[later], doc[later]))
-    doc, place = doc[later][order], place[later][order]
+    later = later_windows(text, np.repeat(np.append(0, ends[:-1]), windows) + nth, window)
+    doc, place = np.repeat(doc, windows)[later], (np.repeat(start, windows) + nth)[later]
     new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)
+    new[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:] - 1, len(doc) - 1) if len(doc) else first
     return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[first], place[first], place[last] + window)], ["doc_id", "from", "to"])
