@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # such readings get a null timestamp instead of an error.
 EPOCH_SECONDS_LIMIT = 9223372036
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -66,12 +67,14 @@ def no_nan(x: Column) -> Column:
 
 
 def json_number(v: Column) -> Column:
-    """A variant holding a JSON number or quoted numeric text, as a double.
+    """A variant holding a JSON number or quoted decimal text, as a double.
 
-    The value is read as text and cast, so booleans, other text, lists and
-    objects give null; NaN (bare or quoted) gives null too.
+    Booleans, other text, lists and objects give null, and so does NaN.  Quoted
+    text counts only in decimal notation, not as ``5d``, ``0x1p3`` or ``inf``.
     """
-    return no_nan(F.try_variant_get(v, "$", "string").try_cast("double"))
+    text = F.try_variant_get(v, "$", "string")
+    other = (F.schema_of_variant(v) == F.lit("STRING")) & ~text.rlike(_DECIMAL)
+    return no_nan(F.when(~F.coalesce(other, F.lit(False)), text.try_cast("double")))
 
 
 def json_integer(v: Column) -> Column:
@@ -83,26 +86,27 @@ def json_integer(v: Column) -> Column:
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant value: number, text, null, nan, nested or boolean.
 
-    A bare NaN token reaches the variant as the text 'NaN' and is reported as nan.
+    A bare NaN is a double in the variant; the quoted text "NaN" is text.
     """
     kind = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
     return (
         F.when(v.isNull() | (kind == F.lit("VOID")), F.lit("null"))
         .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit("nested"))
-        .when((kind == F.lit("STRING")) & (text == F.lit("NaN")), F.lit("nan"))
+        .when((kind == F.lit("DOUBLE")) & (text == F.lit("NaN")), F.lit("nan"))
         .when(kind == F.lit("STRING"), F.lit("text"))
         .when(kind == F.lit("BOOLEAN"), F.lit("boolean"))
         .otherwise(F.lit("number"))
     )
 
 
-def json_text(v: Column) -> Column:
+def json_text(v: Column, written: Column) -> Column:
     """Text form of a JSON cell: number text, string content, compact JSON of a
-    list or object; '' for null, NaN or a missing cell."""
-    text = F.try_variant_get(v, "$", "string")
-    kind = json_kind(v)
-    return F.when(kind.isin("null", "nan"), F.lit("")).otherwise(F.coalesce(text, F.lit("")))
+    list or object; '' for null, NaN or a missing cell.
+
+    ``written`` is the cell read as text, since a variant drops the zeros of 5.0.
+    """
+    return F.when(json_kind(v).isin("null", "nan"), F.lit("")).otherwise(F.coalesce(written, F.lit("")))
 
 
 def round3(x: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airweave.columns import COMPONENTS
-from airweave.functions import batch_of, day_of_one_day_file, json_kind
+from airweave.functions import batch_of, day_of_one_day_file, json_kind, json_number
 from airweave.operators.raw import keep_newest, latest_keys, with_doc
 
 _VERSION = ["city", "file_name", "fetched_at"]
@@ -45,20 +45,16 @@ def late_arrivals(raw: DataFrame, feed: str, late_after_days: int = 7) -> DataFr
     )
 
 
-def _distinct_versions(raw: DataFrame, feed: str) -> DataFrame:
-    """One parsed row per distinct landed version, with ``doc`` and ``status``."""
-    return with_doc(raw.dropDuplicates(_VERSION), feed)
-
-
 def corrupt_payloads(raw: DataFrame, feed: str) -> DataFrame:
     """Versions whose body is not one JSON object, with the body's first 100
     characters, ready to be written to a reject table."""
-    rows = _distinct_versions(raw, feed).where(F.col("status") == "corrupt")
-    return rows.select(F.lit(feed).alias("feed"), *_VERSION, "n_bytes", F.substring("body", 1, 100).alias("head"))
+    rows = with_doc(raw, feed).where(F.col("status") == "corrupt")
+    rows = rows.select(F.lit(feed).alias("feed"), *_VERSION, "n_bytes", F.substring("body", 1, 100).alias("head"))
+    return rows.dropDuplicates(_VERSION)
 
 
 def error_responses(raw: DataFrame, feed: str) -> DataFrame:
-    rows = _distinct_versions(raw, feed).where(F.col("status") == "error")
+    rows = with_doc(raw, feed).where(F.col("status") == "error")
     if feed == "pollution":
         cod = F.col("doc.cod")
         kind = F.schema_of_variant(cod)
@@ -78,7 +74,7 @@ def error_responses(raw: DataFrame, feed: str) -> DataFrame:
         text.alias("message"),
         "n_bytes",
         (F.col("n_bytes") > 100).alias("blocks_refetch"),
-    )
+    ).dropDuplicates(_VERSION)
 
 
 def _newest_docs(raw: DataFrame, feed: str, statuses: list[str]) -> DataFrame:
@@ -134,8 +130,7 @@ def reading_defects(raw: DataFrame) -> DataFrame:
     for c in COMPONENTS:
         cell = F.try_element_at(comps, F.lit(c))
         present = F.map_contains_key(comps, F.lit(c))
-        num = F.try_variant_get(cell, "$", "string").try_cast("double")
-        num = F.when(~F.isnan(num), num)
+        num = json_number(cell)
         bad = bad + F.when(F.coalesce(present, F.lit(False)) & num.isNull(), 1).otherwise(0)
         neg = neg + F.when(num < 0, 1).otherwise(0)
     per_reading = files.select(

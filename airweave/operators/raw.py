@@ -17,30 +17,31 @@ from pyspark.sql import functions as F
 from airweave.functions import batch_of, is_json_name
 
 # Top-level fields read from each feed's body.  Values are kept as VARIANT, so a
-# field of an unexpected JSON type never invalidates the document; the corrupt
-# record column is set only when the body is not one JSON object.
-POLLUTION_DOC = "coord variant, list variant, cod variant, message variant, _corrupt_record string"
-WEATHER_DOC = (
-    "latitude variant, longitude variant, error variant, reason variant, daily variant, _corrupt_record string"
-)
+# field of an unexpected JSON type never invalidates the document.
+POLLUTION_DOC = "coord variant, list variant, cod variant, message variant"
+WEATHER_DOC = "latitude variant, longitude variant, error variant, reason variant, daily variant"
 
 _DOC_SCHEMA = {"pollution": POLLUTION_DOC, "weather": WEATHER_DOC}
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_END = "end of body"
 
 
 def parse_body(body: Column, feed: str) -> Column:
-    """Parse a body as the feed's document (NaN and Infinity count as numbers)."""
-    return F.from_json(body, _DOC_SCHEMA[feed], _PARSE_OPTIONS)
+    """The body as an array of the feed's document and an end mark.
 
+    The parser stops after the first complete value and ignores what follows.
+    So the body is parsed as the first element of an array whose second one is a
+    mark: only one JSON value, with white space around it at most, leaves both
+    in their places.  NaN and Infinity count as numbers.
+    """
+    marked = F.concat(F.lit("["), body, F.lit(f',{{"_end":"{_END}"}}]'))
+    return F.from_json(marked, f"array<struct<{_DOC_SCHEMA[feed]}, _end string>>", _PARSE_OPTIONS)
 
-def is_object(doc: Column, body: Column) -> Column:
-    """True when the body parsed as exactly one JSON object.
 
-    The parser stops after the first complete value, so text after the closing
-    brace is caught by checking the body's tail.
-    """
-    tail_closed = F.right(body, F.lit(64)).rlike(r"\}\s*$")
-    return doc.isNotNull() & doc["_corrupt_record"].isNull() & tail_closed
+def is_object(parts: Column) -> Column:
+    """True when the parsed body was exactly one JSON object."""
+    in_place = (F.size(parts) == 2) & F.get(parts, 0).isNotNull() & (F.get(parts, 1)["_end"] == _END)
+    return F.coalesce(in_place, F.lit(False))
 
 
 def _array(v: Column, path: str = "$") -> Column:
@@ -76,10 +77,11 @@ def with_doc(raw: DataFrame, feed: str) -> DataFrame:
     """
     body = F.col("body")
     wanted = is_json_name("file_name") & (F.col("n_bytes") > 0)
-    doc = F.when(wanted, parse_body(body, feed))
-    parsed = raw.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
-    ok_object = is_object(F.col("doc"), body)
-    return parsed.withColumn("status", _status(feed, F.col("doc"), ok_object))
+    parts = F.when(wanted, parse_body(body, feed))
+    parsed = raw.select("*", F.inline(F.array(F.struct(parts.alias("_parts")))))
+    doc = F.when(is_object(F.col("_parts")), F.get("_parts", 0))
+    parsed = parsed.withColumn("doc", doc).drop("_parts")
+    return parsed.withColumn("status", _status(feed, F.col("doc"), F.col("doc").isNotNull()))
 
 
 def latest_keys(raw: DataFrame) -> DataFrame:
@@ -143,5 +145,6 @@ def usable_docs(raw: DataFrame, feed: str) -> DataFrame:
             F.col("n_bytes"),
             F.col("status"),
             F.col("doc"),
+            F.col("body"),
         )
     )

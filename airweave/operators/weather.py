@@ -21,11 +21,18 @@ def _metric_array(daily: Column, metric: str) -> Column:
     return F.try_variant_get(daily, f"$.{metric}", "array<variant>")
 
 
-def weather_cells_of_versions(raw: DataFrame) -> DataFrame:
+def weather_cells_of_versions(raw: DataFrame, as_text: bool = False) -> DataFrame:
     """One row per date position of every usable landed version, with each
-    metric's cell still as a JSON value (``cell_<metric>``)."""
+    metric's cell still as a JSON value (``cell_<metric>``).
+
+    ``as_text`` adds each cell's text in the body (``text_<metric>``)."""
     docs = usable_docs(raw, "weather")
     daily = F.col("doc.daily")
+    texts = METRICS if as_text else []
+    lists = ", ".join(f"{m}: array<string>" for m in METRICS)
+    written = F.from_json("body", f"daily struct<{lists}>")["daily"]
+    if as_text:
+        docs = docs.select("*", F.inline(F.array(F.struct(written.alias("written")))))
     arrays = docs.select(
         "city",
         "file_name",
@@ -35,6 +42,7 @@ def weather_cells_of_versions(raw: DataFrame) -> DataFrame:
         json_number(F.col("doc.longitude")).alias("lon"),
         F.try_variant_get(daily, "$.time", "array<variant>").alias("times"),
         *[_metric_array(daily, m).alias(f"arr_{m}") for m in METRICS],
+        *[F.col(f"written.{m}").alias(f"txt_{m}") for m in texts],
     )
     exploded = arrays.select(
         "city",
@@ -44,6 +52,7 @@ def weather_cells_of_versions(raw: DataFrame) -> DataFrame:
         "lat",
         "lon",
         *[f"arr_{m}" for m in METRICS],
+        *[f"txt_{m}" for m in texts],
         F.posexplode("times").alias("pos", "t"),
     )
     return exploded.select(
@@ -54,6 +63,7 @@ def weather_cells_of_versions(raw: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         iso_date(F.try_variant_get(F.col("t"), "$", "string")).alias("time"),
         *[F.get(F.col(f"arr_{m}"), F.col("pos")).alias(f"cell_{m}") for m in METRICS],
+        *[F.get(F.col(f"txt_{m}"), F.col("pos")).alias(f"text_{m}") for m in texts],
         "lat",
         "lon",
     )
@@ -83,13 +93,13 @@ def weather_unzip(raw: DataFrame) -> DataFrame:
 def weather_text_view(raw: DataFrame) -> DataFrame:
     """The unzipped cells as text: numbers as written, string content, compact
     JSON of nested values, and '' for null, NaN, past-the-end or missing cells."""
-    cells = keep_newest(weather_cells_of_versions(raw), latest_keys(raw), ["pos"])
+    cells = keep_newest(weather_cells_of_versions(raw, as_text=True), latest_keys(raw), ["pos"])
     return cells.select(
         F.col("city").alias("city_name"),
         "batch",
         "pos",
         "time",
-        *[json_text(F.col(f"cell_{m}")).alias(m) for m in METRICS],
+        *[json_text(F.col(f"cell_{m}"), F.col(f"text_{m}")).alias(m) for m in METRICS],
     )
 
 

@@ -9,11 +9,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on for correct results.
 
     All dates and hours are UTC, so the session time zone must be UTC.  Adaptive
-    execution re-plans joins and shuffle partition counts from runtime sizes.
+    execution re-plans joins and shuffle partition counts from runtime sizes.  A
+    landed JSON object may repeat a key; the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

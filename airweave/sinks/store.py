@@ -38,9 +38,8 @@ def write_by_day(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     With dynamic partition overwrite only the days present in ``df`` are
     replaced.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition("time").write.mode(mode).partitionBy("time").parquet(path)
+    writer = df.repartition("time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("time").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
