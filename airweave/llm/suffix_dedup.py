@@ -21,7 +21,7 @@ from airweave.llm.repeats import Passages, kept_parts, mixed, repeated_spans, wi
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 32
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 
 
 def _packed(*keys: np.ndarray) -> np.ndarray:
