@@ -409,5 +409,5 @@ def aqi_from_weather_model(spark: SparkSession, root: str, split: str = "2025-01
     return M.aqi_from_weather(Inputs(spark, root).combined, split)
 
 
-def pm25_next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return M.pm25_next_day(Inputs(spark, root).combined)
+def pm25_next_day_forecast(spark: SparkSession, root: str, split: str = "2025-01-01") -> DataFrame:
+    return M.pm25_next_day(Inputs(spark, root).combined, split)
