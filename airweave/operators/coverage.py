@@ -37,6 +37,34 @@ def common_dates(pollution_daily: DataFrame, weather_daily: DataFrame) -> DataFr
     )
 
 
+def weather_gap_days(pollution_days: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """City-days that only one feed has, and the feed without a row: what the
+    inner join of the combined table drops."""
+    keys = ["city_name", "time"]
+    no_weather = pollution_days.join(weather_days, keys, "left_anti").select(*keys, F.lit("weather").alias("missing"))
+    no_pollution = weather_days.join(pollution_days, keys, "left_anti").select(*keys, F.lit("pollution").alias("missing"))
+    return no_weather.unionByName(no_pollution)
+
+
+def city_day_freshness(stored: DataFrame, pollution: DataFrame, weather: DataFrame, as_of: F.Column) -> DataFrame:
+    """Age of the newest landed file behind every stored city-day.
+
+    ``pollution`` and ``weather`` hold ``city_name, time, fetched_at`` of the
+    files whose values the daily tables keep, so a refetch without data for the
+    day refreshes nothing.  City-days without any file stay, with nulls.
+    """
+    keys = ["city_name", "time"]
+    newest = F.greatest("pollution_fetched_at", "weather_fetched_at")
+    return (
+        stored.select(*keys)
+        .distinct()
+        .join(pollution.select(*keys, F.col("fetched_at").alias("pollution_fetched_at")), keys, "left")
+        .join(weather.select(*keys, F.col("fetched_at").alias("weather_fetched_at")), keys, "left")
+        .withColumn("newest_fetched_at", newest)
+        .withColumn("age_days", F.datediff(as_of, "newest_fetched_at"))
+    )
+
+
 def days_of_files(raw: DataFrame) -> DataFrame:
     """``city, day`` for every day a landed file is named for: the date of a
     one-day file, or every date of a range file's span."""
@@ -57,14 +85,14 @@ def coverage_report(
     last: str,
     pollution_daily: DataFrame,
     weather_daily: DataFrame,
-    combined: DataFrame,
     pollution_raw: DataFrame,
     weather_raw: DataFrame,
 ) -> DataFrame:
     """Status of every listed city and day of ``[first, last]`` at each stage.
 
     The expected keys are the listed slugs times the days of the range, built
-    with ``sequence``; every stage is left-joined on those keys.
+    with ``sequence``; every stage is left-joined on those keys.  A city-day has
+    a combined row when both daily tables hold it.
     """
     days = F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
     expected = slugs.select(F.col("slug").alias("city_name"), days.alias("day"))
@@ -81,7 +109,6 @@ def coverage_report(
         .join(received(pollution_raw, "pr"), keys, "left")
         .join(written(weather_daily, "ww"), keys, "left")
         .join(received(weather_raw, "wr"), keys, "left")
-        .join(written(combined, "cw"), keys, "left")
     )
 
     def status(w: str, r: str) -> F.Column:
@@ -92,7 +119,7 @@ def coverage_report(
         "day",
         status("pw", "pr").alias("pollution"),
         status("ww", "wr").alias("weather"),
-        F.when(F.col("cw"), F.lit("written")).otherwise(F.lit("missing")).alias("combined"),
+        F.when(F.col("pw") & F.col("ww"), F.lit("written")).otherwise(F.lit("missing")).alias("combined"),
     )
 
 

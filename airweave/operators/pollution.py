@@ -2,8 +2,8 @@
 
 A pollution document holds ``coord`` and a ``list`` of hourly readings, each
 with ``dt`` (epoch seconds), ``main.aqi`` and a ``components`` object.  Readings
-are unnested where the document was read; later steps only move readings or
-summaries through shuffles, never raw bodies.
+are unnested and summarised where the document was read, so a summary table
+shuffles one row per landed file and day, never its readings or raw bodies.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airweave.columns import BACKFILL_HOURS, COMPONENTS, DAILY_HOURS
+from airweave.columns import BACKFILL_HOURS, COMPONENTS, DAILY_HOURS, POLLUTION_DAILY
 from airweave.functions import epoch_to_timestamp, json_integer, json_number, round3
 from airweave.operators.raw import keep_newest, latest_keys, usable_docs
 
@@ -38,7 +38,8 @@ def label_day(items: Column, hours: tuple[int, int]) -> Column:
 def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = None) -> DataFrame:
     """One typed row per list element of every usable landed version.
 
-    Keeps ``file_name`` so that rows can be matched to the newest version.  With
+    Keeps ``file_name`` so that rows can be matched to the newest version, and
+    ``landed``, a number of the landed row that its copies do not share.  With
     ``label_hours`` each row also carries its document's ``label_day``.  Fields
     are read from each element after the list is unnested, in plain projections
     that whole-stage code generation compiles.
@@ -47,6 +48,7 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
     items = F.try_variant_get(F.col("doc.list"), "$", "array<variant>")
     coord = F.col("doc.coord")
     docs = docs.select(
+        F.monotonically_increasing_id().alias("landed"),
         "city",
         "file_name",
         "batch",
@@ -58,6 +60,7 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
     extra = [label_day(F.col("items"), label_hours).alias("label_day")] if label_hours else []
     keep = ["label_day"] if label_hours else []
     exploded = docs.select(
+        "landed",
         "city",
         "file_name",
         "batch",
@@ -70,6 +73,7 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
     e = F.col("e")
     comps = F.try_variant_get(e, "$.components", "map<string,variant>")
     typed = exploded.select(
+        "landed",
         "city",
         "file_name",
         "batch",
@@ -134,6 +138,20 @@ def summary_aggregates() -> list[Column]:
     ]
 
 
+def _newest_summaries(readings: DataFrame, by: list[str], values: list[Column], raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Summaries ``values`` of each landed row's readings, grouped ``by`` more
+    columns; newest versions of listed cities' files only, copies once.
+
+    All readings of a landed row are in one task, so the aggregation is complete
+    before its shuffle: only summaries move.
+    """
+    file = ["city", "file_name", "fetched_at"]
+    summaries = readings.groupBy("landed", *file, "batch", *by).agg(*values).drop("landed")
+    newest = keep_newest(summaries, latest_keys(raw), by).drop("file_name")
+    listed = cities.select(F.col("slug").alias("city_name"), "population")
+    return newest.withColumnRenamed("city", "city_name").join(listed, "city_name")
+
+
 def file_day_groups(raw: DataFrame, cities: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:
     """One summary per newest file version and UTC date of its daytime readings,
     for files of listed cities.
@@ -141,22 +159,26 @@ def file_day_groups(raw: DataFrame, cities: DataFrame, hours: tuple[int, int] =
     ``cities`` holds ``slug, population``.  Columns: ``city_name, batch,
     fetched_at, time``, the summary columns and ``population``.
     """
-    first, last = hours
-    versions = readings_of_versions(raw).where(
-        F.col("timestamp").isNotNull() & F.hour("timestamp").between(first, last)
-    )
-    listed = versions.join(cities.select(F.col("slug").alias("city"), "population"), "city", "left_semi")
-    newest = keep_newest(listed, latest_keys(raw), ["pos"])
-    return (
-        newest.groupBy(
-            F.col("city").alias("city_name"),
-            "batch",
-            "fetched_at",
-            F.to_date("timestamp").alias("time"),
-        )
-        .agg(*summary_aggregates())
-        .join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name")
-    )
+    readings = daytime(readings_of_versions(raw), hours).withColumn("time", F.to_date("timestamp"))
+    return _newest_summaries(readings, ["time"], summary_aggregates(), raw, cities)
+
+
+def daytime_and_allday_means(raw: DataFrame, cities: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:
+    """Each component's daytime mean of a city-day beside its mean over all hours.
+
+    Both come from the file whose values the daily table keeps.  A city-day
+    without a daytime reading gives no row.
+    """
+    readings = readings_of_versions(raw).where(F.col("timestamp").isNotNull()).withColumn("time", F.to_date("timestamp"))
+    by_day = F.hour("timestamp").between(*hours)
+    means = [
+        mean
+        for c in COMPONENTS
+        for mean in (round3(F.avg(F.when(by_day, F.col(c)))).alias(c), round3(F.avg(c)).alias(f"{c}_allday"))
+    ]
+    groups = _newest_summaries(readings, ["time"], [*means, F.bool_or(by_day).alias("has_daytime")], raw, cities)
+    names = [n for c in COMPONENTS for n in (c, f"{c}_allday")]
+    return newest_group_per_day(groups.where("has_daytime")).select("city_name", "time", *names)
 
 
 def newest_group_per_day(groups: DataFrame) -> DataFrame:
@@ -174,8 +196,6 @@ def newest_group_per_day(groups: DataFrame) -> DataFrame:
 
 def pollution_daily(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Backfill pollution table: one row per listed city and UTC day."""
-    from airweave.columns import POLLUTION_DAILY
-
     return newest_group_per_day(file_day_groups(raw, cities)).select(*POLLUTION_DAILY)
 
 
@@ -187,15 +207,7 @@ def payload_summaries(raw: DataFrame, cities: DataFrame) -> DataFrame:
     in list order, or of the first when fewer than three exist; the label is
     computed on each document's own list, before the readings are unnested.
     """
-    first, last = DAILY_HOURS
     one_day = raw.where(F.col("file_name").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.json$"))
-    rd = readings_of_versions(one_day, label_hours=DAILY_HOURS)
-    rd = rd.where(F.col("timestamp").isNotNull() & F.hour("timestamp").between(first, last))
-    listed = rd.join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
-    newest = keep_newest(listed, latest_keys(raw), ["pos"])
-    agg = newest.groupBy(F.col("city").alias("city_name"), "batch").agg(
-        *summary_aggregates(), F.min("label_day").alias("time")
-    )
-    return agg.join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name").select(
-        *COMPONENTS, "aqi_mode", "lat", "lon", "time", "city_name", "population", "batch"
-    )
+    readings = daytime(readings_of_versions(one_day, label_hours=DAILY_HOURS), DAILY_HOURS)
+    values = [*summary_aggregates(), F.min("label_day").alias("time")]
+    return _newest_summaries(readings, [], values, one_day, cities).select(*POLLUTION_DAILY, "batch")

@@ -8,11 +8,11 @@ city row rather than by joining tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airweave.columns import FEEDS
-from airweave.functions import iso_text, utc_midnight_epoch
+from airweave.functions import batch_of, is_json_name, iso_text, utc_midnight_epoch
 
 
 def _feeds() -> F.Column:
@@ -73,6 +73,70 @@ def pending_requests(plan: DataFrame, raw_versions: DataFrame, as_of: str, lag_d
     return keyed.join(landed, ["feed", "city_name", "file_name"], "left_anti").select(*plan.columns)
 
 
+def history_gap_requests(cities: DataFrame, present: DataFrame, first: str, last: str) -> DataFrame:
+    """One range request per listed city, feed and stretch of days without data.
+
+    ``present`` holds ``feed, city_name, time`` of the days that have data.  A
+    gap lies between two neighbouring days of that list, closed off by the days
+    just outside ``[first, last]``, so the days of a gap are never listed.
+    """
+    first_day, last_day = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    ends = cities.where(first_day <= last_day).select(
+        _feeds().alias("feed"),
+        F.col("slug").alias("city_name"),
+        F.explode(F.array(F.date_sub(first_day, 1), F.date_add(last_day, 1))).alias("time"),
+    )
+    inside = present.where(F.col("time").between(first_day, last_day)).select("feed", "city_name", "time")
+    order = Window.partitionBy("feed", "city_name").orderBy("time")
+    gaps = (
+        inside.unionByName(ends)
+        .withColumn("until", F.lead("time").over(order))
+        .where(F.datediff("until", "time") > 1)
+        .select("feed", "city_name", F.date_add("time", 1).alias("first_day"), F.date_sub("until", 1).alias("last_day"))
+    )
+    places = cities.select(F.col("slug").alias("city_name"), "latitude", "longitude")
+    return gaps.join(places, "city_name").select(
+        "city_name",
+        "feed",
+        "first_day",
+        "last_day",
+        (F.datediff("last_day", "first_day") + 1).cast("bigint").alias("days"),
+        F.concat(F.lit("full_"), iso_text("first_day"), F.lit("_"), iso_text("last_day")).alias("batch"),
+        utc_midnight_epoch("first_day").alias("start_epoch"),
+        (utc_midnight_epoch("last_day") + F.lit(86400)).alias("end_epoch"),
+        "latitude",
+        "longitude",
+    )
+
+
+def fetch_retry_queue(cities: DataFrame, landed: DataFrame, failures: DataFrame) -> DataFrame:
+    """Requests of listed cities whose last attempt failed, with their attempts.
+
+    ``landed`` holds the triage ``status`` of every landed file version,
+    ``failures`` the requests that got no response.  An attempt that landed is
+    later than one that failed at the same time.
+    """
+    request = ["feed", "city", "file_name"]
+    responses = landed.select(*request, F.col("fetched_at").alias("at"), F.lit(True).alias("landed"), "status")
+    lost = failures.select(*request, F.col("failed_at").alias("at"), F.lit(False).alias("landed"), F.lit("connection").alias("status"))
+    attempts = responses.unionByName(lost.distinct()).where(is_json_name("file_name"))
+    last = F.max(F.struct("at", "landed", "status")).alias("last")
+    return (
+        attempts.groupBy(*request)
+        .agg(F.count(F.lit(1)).alias("attempts"), last)
+        .where(F.col("last.status").isin("connection", "error"))
+        .join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
+        .select(
+            "feed",
+            F.col("city").alias("city_name"),
+            batch_of("file_name").alias("batch"),
+            F.col("last.status").alias("reason"),
+            "attempts",
+            F.col("last.at").alias("last_attempt_at"),
+        )
+    )
+
+
 # Listed cities in SQL: one row per slug, the smallest name's row.
 _LISTED_CITIES_SQL = """
 SELECT slug, latitude, longitude FROM (

@@ -103,29 +103,30 @@ def weather_text_view(raw: DataFrame) -> DataFrame:
     )
 
 
-def weather_daily(raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Backfill weather table: per listed city and date, the row of the newest
-    file (greatest fetched_at, ties the greater batch), then its smallest
-    position.  Dates are labels and are not shifted for the request's zone.
+def listed_weather_rows(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Dated rows of the newest version of every listed city's weather file;
+    a file landed twice may give its rows twice."""
+    rows = weather_rows_of_versions(raw).where(F.col("time").isNotNull())
+    newest = rows.join(latest_keys(raw), ["city", "file_name", "fetched_at"], "left_semi")
+    listed = newest.withColumnRenamed("city", "city_name").join(cities.select(F.col("slug").alias("city_name")), "city_name", "left_semi")
+    return listed.select("city_name", "batch", "fetched_at", "pos", "time", *METRICS, "lat", "lon")
+
 
-    The choice is a max over a struct, combined map-side before the shuffle.
+def newest_row_per_day(rows: DataFrame) -> DataFrame:
+    """Per city and date, the row of the newest file (greatest fetched_at, ties
+    the greater batch), then its smallest position.
+
+    The choice is a max over a struct, combined map-side before the shuffle;
+    copies of a row do not change it.
     """
-    rows = weather_rows_of_versions(raw).where(F.col("time").isNotNull())
-    rows = rows.join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
-    newest = keep_newest(rows, latest_keys(raw), ["pos"])
-    best = F.max(
-        F.struct(
-            F.col("fetched_at").alias("_f"),
-            F.col("batch").alias("_b"),
-            (-F.col("pos")).alias("_p"),
-            *METRICS,
-            "lat",
-            "lon",
-        )
-    ).alias("best")
-    picked = newest.groupBy(F.col("city").alias("city_name"), "time").agg(best)
-    return (
-        picked.select("city_name", "time", *[F.col("best")[c].alias(c) for c in [*METRICS, "lat", "lon"]])
-        .join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name")
-        .select(*WEATHER_DAILY)
-    )
+    values = [*METRICS, "lat", "lon"]
+    best = F.max(F.struct("fetched_at", "batch", (-F.col("pos")).alias("place"), *values)).alias("best")
+    picked = rows.groupBy("city_name", "time").agg(best)
+    return picked.select("city_name", "time", *[F.col("best")[c].alias(c) for c in ["fetched_at", *values]])
+
+
+def weather_daily(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Backfill weather table: one row per listed city and date.  Dates are
+    labels and are not shifted for the request's zone."""
+    picked = newest_row_per_day(listed_weather_rows(raw, cities))
+    return picked.join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name").select(*WEATHER_DAILY)

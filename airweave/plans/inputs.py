@@ -23,20 +23,23 @@ class Inputs:
     optimises as a whole once an action runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, city: str | None = None):
+        """``city`` limits the landed files to those of one folder."""
         self.spark = configure(spark)
         self.root = root
+        self.city = city
+
+    def _raw(self, feed: str) -> DataFrame:
+        raw = raw_table(self.spark, self.root, feed)
+        return raw if self.city is None else raw.where(F.col("city") == self.city)
 
     @cached_property
     def pollution_raw(self) -> DataFrame:
-        return raw_table(self.spark, self.root, "pollution")
+        return self._raw("pollution")
 
     @cached_property
     def weather_raw(self) -> DataFrame:
-        return raw_table(self.spark, self.root, "weather")
-
-    def raw(self, feed: str) -> DataFrame:
-        return self.pollution_raw if feed == "pollution" else self.weather_raw
+        return self._raw("weather")
 
     @cached_property
     def city_list(self) -> DataFrame:
@@ -68,6 +71,16 @@ class Inputs:
     def weather_daily(self) -> DataFrame:
         return weather_ops.weather_daily(self.weather_raw, self.cities)
 
+    @cached_property
+    def pollution_days(self) -> DataFrame:
+        """The city-days of ``pollution_daily``, without computing its values."""
+        return self.file_day_groups.select("city_name", "time").distinct()
+
+    @cached_property
+    def weather_days(self) -> DataFrame:
+        """The city-days of ``weather_daily``, without computing its values."""
+        return self.listed_weather_rows.select("city_name", "time").distinct()
+
     @cached_property
     def combined(self) -> DataFrame:
         return combine_ops.combine(self.pollution_daily, self.weather_daily)
@@ -95,5 +108,4 @@ class Inputs:
     @cached_property
     def listed_weather_rows(self) -> DataFrame:
         """Unzipped weather rows with a date, of listed cities only."""
-        listed = self.cities.select(F.col("slug").alias("city_name"))
-        return self.weather_unzip.where(F.col("time").isNotNull()).join(listed, "city_name", "left_semi")
+        return weather_ops.listed_weather_rows(self.weather_raw, self.cities)

@@ -21,9 +21,13 @@ from airweave.operators import quality as Q
 from airweave.operators import raw as R
 from airweave.operators import requests as RQ
 from airweave.operators import models as M
+from airweave.operators import regions
+from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day
+from airweave.operators.weather import newest_row_per_day
 from airweave.plans.inputs import Inputs
 from airweave.sinks import export as X
 from airweave.sinks.store import merge_city_days, staging_path
+from airweave.sources.tables import read_table
 
 # Default parameters of the parameterised jobs.
 DAY = "2025-07-15"
@@ -154,6 +158,20 @@ def pending_requests(
     return RQ.pending_requests(plan, versions, as_of)
 
 
+def history_gap_requests(spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
+    """Range requests for the stretches of days that a feed has no data for."""
+    inp = Inputs(spark, root)
+    days = {"pollution": inp.pollution_days, "weather": inp.weather_days}
+    present = [d.withColumn("feed", F.lit(feed)) for feed, d in days.items()]
+    return RQ.history_gap_requests(inp.cities, present[0].unionByName(present[1]), first, last)
+
+
+def fetch_retry_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose last attempt failed, for a scheduler to send again."""
+    inp = Inputs(spark, root)
+    return RQ.fetch_retry_queue(inp.cities, _both(R.triage, inp), read_table(spark, root, "fetch_failures"))
+
+
 def _pending_fetches(spark: SparkSession, root: str, feed: str, first: str, last: str, as_of: str) -> DataFrame:
     from airweave.sources.feeds import request_urls
 
@@ -183,21 +201,40 @@ def fetch_weather(
 
 def ready_city_days(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return C.ready_city_days(inp.pollution_daily, inp.weather_daily)
+    return C.ready_city_days(inp.pollution_days, inp.weather_days)
 
 
 def common_dates(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return C.common_dates(inp.pollution_daily, inp.weather_daily)
+    return C.common_dates(inp.pollution_days, inp.weather_days)
 
 
 def coverage_report(spark: SparkSession, root: str, first: str = COVERAGE_FIRST, last: str = COVERAGE_LAST) -> DataFrame:
     inp = Inputs(spark, root)
     return C.coverage_report(
-        inp.cities, first, last, inp.pollution_daily, inp.weather_daily, inp.combined, inp.pollution_raw, inp.weather_raw
+        inp.cities, first, last, inp.pollution_days, inp.weather_days, inp.pollution_raw, inp.weather_raw
+    )
+
+
+def weather_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return C.weather_gap_days(inp.pollution_days, inp.weather_days)
+
+
+def city_day_freshness(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Age of every stored city-day at ``as_of``, by default the time of the last landing."""
+    inp = Inputs(spark, root)
+    landings = inp.pollution_raw.select("fetched_at").unionByName(inp.weather_raw.select("fetched_at"))
+    now = F.to_timestamp(F.lit(as_of)) if as_of else landings.agg(F.max("fetched_at")).scalar()
+    return C.city_day_freshness(
+        inp.stored_combined, newest_group_per_day(inp.file_day_groups), newest_row_per_day(inp.listed_weather_rows), now
     )
 
 
+def export_reconciliation(spark: SparkSession, root: str, index: str = X.SEARCH_INDEX) -> DataFrame:
+    return X.export_reconciliation(Inputs(spark, root).stored_combined, read_table(spark, root, "index_documents"), index)
+
+
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return C.stage_row_counts(
@@ -235,12 +272,8 @@ def partition_preview(spark: SparkSession, root: str, day: str = DAY) -> DataFra
 
 
 def city_day_lookup(spark: SparkSession, root: str, city: str = CITY, day: str = DAY) -> DataFrame:
-    """One city-day of the combined table.
-
-    The city and day filters reach the file-day groups and weather rows before
-    any aggregation, so only the files holding that city are summarised.
-    """
-    return C.city_day_lookup(Inputs(spark, root).combined, city, day)
+    """One city-day of the combined table, computed from that city's files only."""
+    return C.city_day_lookup(Inputs(spark, root, city).combined, city, day)
 
 
 def stored_vs_recomputed(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +408,20 @@ def wet_dry_pm10(spark: SparkSession, root: str) -> DataFrame:
     return A.wet_dry_pm10(Inputs(spark, root).combined)
 
 
+def daytime_vs_allday_means(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return daytime_and_allday_means(inp.pollution_raw, inp.cities)
+
+
+def regional_excess_pm25(spark: SparkSession, root: str, radius_km: float = 500.0) -> DataFrame:
+    inp = Inputs(spark, root)
+    return regions.regional_excess_pm25(inp.pollution_daily, inp.cities, radius_km)
+
+
+def pollution_rose(spark: SparkSession, root: str) -> DataFrame:
+    return regions.pollution_rose(Inputs(spark, root).combined)
+
+
 # Reports over the hourly series -------------------------------------------
 
 

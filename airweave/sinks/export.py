@@ -14,7 +14,7 @@ import json
 import urllib.request
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweave.columns import COMBINED
@@ -24,14 +24,18 @@ SEARCH_INDEX = "environment_data"
 TAGGED_INDEX = "pollution_weather_index"
 
 
+def document_id() -> Column:
+    """The stable id of a city-day's document."""
+    return F.concat(F.col("city_name"), F.lit(":"), iso_text("time"))
+
+
 def documents(combined: DataFrame, index: str = SEARCH_INDEX, tagged: bool = False) -> DataFrame:
     """One document per combined row; ``tagged`` adds ``city`` and ``date``."""
     fields = [F.col(c) for c in COMBINED]
     if tagged:
         fields += [F.col("city_name").alias("city"), iso_text("time").alias("date")]
     source = F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"})
-    doc_id = F.concat(F.col("city_name"), F.lit(":"), iso_text("time"))
-    return combined.select(F.lit(index).alias("_index"), doc_id.alias("_id"), source.alias("_source"))
+    return combined.select(F.lit(index).alias("_index"), document_id().alias("_id"), source.alias("_source"))
 
 
 def day_documents(combined: DataFrame, slugs: DataFrame, day: str) -> DataFrame:
@@ -41,6 +45,35 @@ def day_documents(combined: DataFrame, slugs: DataFrame, day: str) -> DataFrame:
     return documents(listed)
 
 
+def export_reconciliation(stored: DataFrame, written: DataFrame, index: str = SEARCH_INDEX) -> DataFrame:
+    """Documents that ``index`` lacks for a stored city-day (``missing``) or holds
+    without one (``orphaned``).
+
+    ``written`` lists the documents of all indexes: ``doc_id, index_name,
+    written_at``.  Ids are compared exactly.
+    """
+    expected = stored.select("city_name", "time").distinct().select(document_id().alias("_id"), "city_name", "time")
+    found = written.where(F.col("index_name") == index).groupBy(F.col("doc_id").alias("_id")).agg(F.max("written_at").alias("written_at"))
+    both = expected.withColumn("expected", F.lit(True)).join(found.withColumn("found", F.lit(True)), "_id", "full")
+    status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "orphaned")
+    return both.withColumn("status", status).where("status is not null").select("_id", "status", "city_name", "time", "written_at")
+
+
+# ``export_reconciliation`` of the default index in SQL.
+EXPORT_RECONCILIATION_SQL = """
+WITH expected AS (
+    SELECT DISTINCT city_name || ':' || strftime(time, '%Y-%m-%d') AS _id, city_name, time FROM stored_combined
+),
+found AS (
+    SELECT DISTINCT doc_id AS _id, written_at FROM index_documents WHERE index_name = 'environment_data'
+)
+SELECT _id, 'missing' AS status, city_name, time, CAST(NULL AS TIMESTAMP) AS written_at
+FROM expected ANTI JOIN found USING (_id)
+UNION ALL
+SELECT _id, 'orphaned', NULL, NULL, written_at FROM found ANTI JOIN expected USING (_id)
+"""
+
+
 def http_post(url: str, body: bytes, timeout: float = 30.0) -> dict:
     """POSTs an NDJSON bulk body and returns the decoded JSON reply."""
     req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")

@@ -5,10 +5,11 @@ import pytest
 
 from airweave.operators import cities, coverage, quality, requests
 from airweave.plans import queries as q
+from airweave.sinks import export
 from tests.compare import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
-TABLES = ["city_list", "pollution_raw", "weather_raw", "stored_combined"]
+TABLES = ["city_list", "pollution_raw", "weather_raw", "stored_combined", "index_documents"]
 
 CASES = {
     "city_slugs": (q.city_slugs, cities.CITY_SLUGS_SQL, ["name"]),
@@ -18,6 +19,7 @@ CASES = {
     "latest_raw_versions": (q.latest_raw_versions, quality.LATEST_RAW_VERSIONS_SQL, ["feed", "city", "file_name"]),
     "late_arrivals": (q.late_arrivals, quality.LATE_ARRIVALS_SQL, ["feed", "city", "file_name", "fetched_at"]),
     "unknown_city_folders": (q.unknown_city_folders, quality.UNKNOWN_CITY_FOLDERS_SQL, ["feed", "city"]),
+    "export_reconciliation": (q.export_reconciliation, export.EXPORT_RECONCILIATION_SQL, ["_id"]),
     "pending_requests": (q.pending_requests, requests.PENDING_REQUESTS_SQL, ["city_name", "feed", "day"]),
 }
 
