@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from airweave.session import checkpoint_root
 KEYS = ["city_name", "time"]
 
 
-def merge_city_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def merge_city_days(stored: DataFrame, fresh: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Every fresh row, plus every stored row whose city-day no fresh row has.
 
     Stored rows are kept exactly as they are, repeats, NaN and nulls included.
@@ -28,7 +29,7 @@ def merge_city_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     same fresh rows twice gives the same result as once.
     """
     columns = stored.columns
-    kept = stored.join(fresh.select(*KEYS).distinct(), KEYS, "left_anti").select(*columns)
+    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti").select(*columns)
     return kept.unionByName(fresh.select(*columns))
 
 
@@ -47,6 +48,16 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The store at ``path``, or no rows where nothing has been written yet."""
+    try:
+        return read_store(spark, path, schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for staged output."""
     return f"{checkpoint_root(spark)}/staging/{name}-{uuid.uuid4().hex}"
@@ -69,6 +80,7 @@ def upsert_store(
     schema: T.StructType,
     days: list | None = None,
     present: set | None = None,
+    keys: list[str] = KEYS,
 ) -> int:
     """Replaces the city-days of ``fresh`` in the store at ``path``.
 
@@ -83,7 +95,8 @@ def upsert_store(
     ``fresh``; the store scan is then pruned to those partition folders by a
     literal filter and no job is spent finding them.  ``present``, the days
     the store holds, lets the merge read just the folders of ``days`` without
-    listing the whole store; the caller keeps it up to date.
+    listing the whole store; the caller keeps it up to date.  ``keys`` are the
+    columns by which rows replace each other, city and day unless told otherwise.
     """
     fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if days is not None:
@@ -96,22 +109,11 @@ def upsert_store(
         return 0
     if days is not None and present is not None:
         kept = [d for d in days if d in present]
-        merged = merge_city_days(read_store_days(spark, path, schema, kept), fresh) if kept else fresh
+        merged = merge_city_days(read_store_days(spark, path, schema, kept), fresh, keys) if kept else fresh
         write_by_day(merged.select(*schema.fieldNames()), path)
         present.update(days)
         return touched
-    try:
-        stored = read_store(spark, path, schema)
-        if days is not None:
-            stored_days = stored.where(day_filter)
-        elif touched <= 100_000:
-            stored_days = stored.join(F.broadcast(day_rows), "time", "left_semi")
-        else:
-            stored_days = stored.join(day_rows, "time", "left_semi")
-        merged = merge_city_days(stored_days, fresh)
-    except Exception as err:  # a store that does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        merged = fresh
-    write_by_day(merged.select(*schema.fieldNames()), path)
+    stored = read_or_empty(spark, path, schema)
+    stored_days = stored.where(day_filter) if days is not None else stored.join(day_rows, "time", "left_semi")
+    write_by_day(merge_city_days(stored_days, fresh, keys).select(*schema.fieldNames()), path)
     return touched

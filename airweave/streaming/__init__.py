@@ -1,8 +1,7 @@
 """Structured Streaming jobs over landed raw files.
 
 Raw rows arrive through a file stream (``feed, city, file_name, fetched_at,
-n_bytes, body``).  Each micro-batch is merged into tables kept as versioned
-snapshots below a shared state folder; a snapshot is committed by logging its
-batch id, so a micro-batch retried after a failure rewrites the same version
-and never applies twice.
+n_bytes, body``).  Each micro-batch adds what its files hold to a state kept by
+day, and recomputes only the city-days that changed.  A micro-batch retried
+after a failure writes the same folders again, so it never applies twice.
 """

@@ -1,25 +1,22 @@
 """Streaming poor-air alerts over the clean hourly series.
 
-State: the newest landed version of every pollution file and the readings of
-those versions.  A newer version replaces its file's readings; the hours whose
-readings changed are re-decided from all current readings, so an alert raised
-by a superseded version disappears and a late file still raises its alerts.
+A newer version of a pollution file replaces the readings of the older one, and
+the hours of every changed city-day are decided again from all readings in force.
+So an alert raised by a superseded version disappears, and a late file still
+raises its alerts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airweave.columns import RAW
-from airweave.functions import batch_of
 from airweave.operators.hourly import distinct_hourly_readings
 from airweave.operators.pollution import pollution_readings
-from airweave.streaming.state import LANDED_SCHEMA, VERSIONS_SCHEMA, Snapshots, newer_versions, replace_versions
+from airweave.streaming.state import CityDays, FileRows, all_changed
 
-HOUR_KEYS = ["city_name", "timestamp"]
 ALERT_COLUMNS = ["city_name", "timestamp", "aqi", "pm2_5", "batch", "fetched_at"]
 
 
@@ -32,50 +29,29 @@ def poor_air_alerts(hourly: DataFrame) -> DataFrame:
     return hourly.where(is_alert()).select(*ALERT_COLUMNS)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("time", F.to_date("timestamp"))
+
+
 class PoorAirAlerts:
     def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.state = Snapshots(spark, state_root)
-        empty = spark.createDataFrame([], LANDED_SCHEMA).select(*RAW)
-        self.readings_schema = pollution_readings(empty).drop("components").schema
-        self.alert_schema = poor_air_alerts(distinct_hourly_readings(pollution_readings(empty))).schema
+        root = state_root.rstrip("/")
+        self.readings = FileRows(spark, f"{root}/readings", lambda raw: _by_day(pollution_readings(raw).drop("components")))
+        self.table = CityDays(spark, f"{root}/alerts", self._decide(spark.createDataFrame([], self.readings.schema)).schema)
+
+    @staticmethod
+    def _decide(readings: DataFrame) -> DataFrame:
+        return _by_day(poor_air_alerts(distinct_hourly_readings(readings)))
 
     def alerts(self) -> DataFrame:
-        return self.state.read("alerts", self.state.committed(), self.alert_schema)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.is_committed(batch_id):
-            return
-        prev = self.state.committed()
-        batch = batch.where(F.col("feed") == "pollution").persist()
-        versions = self.state.read("versions", prev, VERSIONS_SCHEMA)
-        readings = self.state.read("readings", prev, self.readings_schema)
-        alerts = self.state.read("alerts", prev, self.alert_schema)
-
-        newer = newer_versions(batch, versions)
-        fresh = batch.join(newer, ["feed", "city", "file_name", "fetched_at"], "left_semi").select(*RAW)
-        files = newer.select(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).where(
-            F.col("batch").isNotNull()
-        )
-        new_readings = pollution_readings(fresh).drop("components").select(*self.readings_schema.fieldNames())
-        old_readings = readings.join(files, ["city_name", "batch"], "left_semi")
-        next_readings = readings.join(files, ["city_name", "batch"], "left_anti").unionByName(new_readings)
-        touched = (
-            old_readings.select(*HOUR_KEYS).unionByName(new_readings.select(*HOUR_KEYS)).where(F.col("timestamp").isNotNull()).distinct()
-        )
-        decided = poor_air_alerts(distinct_hourly_readings(next_readings.join(touched, HOUR_KEYS, "left_semi")))
-        next_alerts = alerts.join(touched, HOUR_KEYS, "left_anti").unionByName(decided)
-
-        self.state.write("versions", batch_id, replace_versions(versions, newer))
-        self.state.write("readings", batch_id, next_readings)
-        self.state.write("alerts", batch_id, next_alerts)
-        self.state.commit(batch_id)
-        batch.unpersist()
+        return self.table.read().select(*ALERT_COLUMNS)
+
+    def process(self, batch: DataFrame, micro_batch: int) -> None:
+        """``foreachBatch`` handler: merges one micro-batch."""
+        raw = batch.where(F.col("feed") == "pollution").select(*RAW)
+        changed, days = all_changed([self.readings.add(raw, micro_batch)])
+        self.table.replace(changed, self._decide(self.readings.of(changed, days)), days)
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
-        return (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return writer.trigger(availableNow=True).start()

@@ -1,17 +1,10 @@
 """Streaming catch-up of the combined city-day table.
 
-Each micro-batch of landed rows is merged into three snapshot tables:
-
-* ``versions``: the newest landed version of every file seen so far;
-* ``groups``: the pollution file-day summaries of those newest versions;
-* ``weather``: the dated weather rows of those newest versions;
-
-and into ``combined``, the output.  A file landing a newer version replaces
-the groups or rows its older version produced.  The city-days whose inputs
-changed are recomputed from the full ``groups`` and ``weather`` tables, so a
-city-day whose two feeds land in different batches is joined when the second
-feed arrives, and a late file is merged like any other.  Bodies that are not
-JSON are written to a reject table per batch.
+Each micro-batch of landed rows adds its pollution summaries and weather rows to
+the state of its feed.  The city-days that changed are then combined again from
+all files in force, so a city-day whose two feeds land in different batches is
+joined when the second feed arrives, and a late file is merged like any other.
+Files whose body is not JSON are listed in a reject table.
 """
 
 from __future__ import annotations
@@ -20,120 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airweave.columns import COMBINED, METRICS, RAW, WEATHER_DAILY
-from airweave.functions import batch_of
+from airweave.columns import COMBINED, RAW
 from airweave.operators.combine import combine
 from airweave.operators.pollution import file_day_groups, newest_group_per_day
-from airweave.operators.raw import keep_newest, latest_keys, triage
-from airweave.operators.weather import weather_rows_of_versions
-from airweave.streaming.state import (
-    LANDED_SCHEMA,
-    VERSIONS_SCHEMA,
-    Snapshots,
-    newer_versions,
-    replace_versions,
-)
-
-KEYS = ["city_name", "time"]
-
-
-def listed_weather_rows(raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Dated weather rows of the newest versions in ``raw``, listed cities only."""
-    rows = weather_rows_of_versions(raw).where(F.col("time").isNotNull())
-    rows = rows.join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
-    newest = keep_newest(rows, latest_keys(raw), ["pos"])
-    return newest.select(F.col("city").alias("city_name"), "batch", "fetched_at", "pos", "time", *METRICS, "lat", "lon")
-
-
-def weather_days(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per city-day the row of the newest file, then its smallest position."""
-    best = F.max(
-        F.struct(F.col("fetched_at").alias("_f"), F.col("batch").alias("_b"), (-F.col("pos")).alias("_p"), *METRICS, "lat", "lon")
-    ).alias("best")
-    picked = rows.groupBy(*KEYS).agg(best)
-    return (
-        picked.select(*KEYS, *[F.col("best")[c].alias(c) for c in [*METRICS, "lat", "lon"]])
-        .join(cities.select(F.col("slug").alias("city_name"), "population"), "city_name")
-        .select(*WEATHER_DAILY)
-    )
+from airweave.operators.quality import corrupt_payloads
+from airweave.operators.weather import listed_weather_rows, newest_row_per_day
+from airweave.streaming.state import CityDays, FileRows, all_changed
 
 
 class CombinedCatchUp:
     """Keeps a combined table up to date from a stream of landed raw rows."""
 
     def __init__(self, spark: SparkSession, cities: DataFrame, state_root: str):
-        self.spark = spark
-        self.cities = cities
-        self.state = Snapshots(spark, state_root)
-        empty = spark.createDataFrame([], LANDED_SCHEMA).select(*RAW)
-        self.group_schema = file_day_groups(empty, cities).schema
-        self.weather_schema = listed_weather_rows(empty, cities).schema
-        self.combined_schema = combine(newest_group_per_day(file_day_groups(empty, cities)), weather_days(listed_weather_rows(empty, cities), cities)).schema
+        self.spark, self.root = spark, state_root.rstrip("/")
+        self.pollution = FileRows(spark, f"{self.root}/pollution", lambda raw: file_day_groups(raw, cities))
+        self.weather = FileRows(spark, f"{self.root}/weather", lambda raw: listed_weather_rows(raw, cities).distinct())
+        empty = [spark.createDataFrame([], x.schema) for x in (self.pollution, self.weather)]
+        self.table = CityDays(spark, f"{self.root}/combined", self._combine(*empty).schema)
+
+    @staticmethod
+    def _combine(groups: DataFrame, weather: DataFrame) -> DataFrame:
+        return combine(newest_group_per_day(groups), newest_row_per_day(weather))
 
     def combined(self) -> DataFrame:
-        """The combined table as of the last committed micro-batch."""
-        return self.state.read("combined", self.state.committed(), self.combined_schema).select(*COMBINED)
+        """The combined table as of the last micro-batch."""
+        return self.table.read().select(*COMBINED)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state.root}/rejects")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: merge one micro-batch and commit it."""
-        if self.state.is_committed(batch_id):
-            return
-        prev = self.state.committed()
-        batch = batch.persist()
-        versions = self.state.read("versions", prev, VERSIONS_SCHEMA)
-        groups = self.state.read("groups", prev, self.group_schema)
-        weather = self.state.read("weather", prev, self.weather_schema)
-        combined = self.state.read("combined", prev, self.combined_schema)
-
-        newer = newer_versions(batch, versions).persist()
-        fresh = batch.join(newer, ["feed", "city", "file_name", "fetched_at"], "left_semi")
-
-        def replaced(feed: str) -> DataFrame:
-            files = newer.where(F.col("feed") == feed)
-            return files.select(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).where(
-                F.col("batch").isNotNull()
-            )
-
-        def raw_of(feed: str) -> DataFrame:
-            return fresh.where(F.col("feed") == feed).select(*RAW)
-
-        p_files, w_files = replaced("pollution"), replaced("weather")
-        # The batch's own summaries feed both the new state and the touched keys,
-        # so they are cached for the duration of the batch.
-        new_groups = file_day_groups(raw_of("pollution"), self.cities).select(*self.group_schema.fieldNames()).persist()
-        new_weather = listed_weather_rows(raw_of("weather"), self.cities).select(*self.weather_schema.fieldNames()).persist()
-        file_keys = ["city_name", "batch"]
-        old_groups = groups.join(p_files, file_keys, "left_semi")
-        old_weather = weather.join(w_files, file_keys, "left_semi")
-        next_groups = groups.join(p_files, file_keys, "left_anti").unionByName(new_groups)
-        next_weather = weather.join(w_files, file_keys, "left_anti").unionByName(new_weather)
-
-        touched = (
-            old_groups.select(*KEYS)
-            .unionByName(new_groups.select(*KEYS))
-            .unionByName(old_weather.select(*KEYS))
-            .unionByName(new_weather.select(*KEYS))
-            .distinct()
-        )
-        pollution_t = newest_group_per_day(next_groups.join(touched, KEYS, "left_semi"))
-        weather_t = weather_days(next_weather.join(touched, KEYS, "left_semi"), self.cities)
-        combined_t = combine(pollution_t, weather_t)
-        next_combined = combined.join(touched, KEYS, "left_anti").unionByName(combined_t.select(*combined.columns))
-
-        rejects = triage(raw_of("pollution"), "pollution").unionByName(triage(raw_of("weather"), "weather"))
-        rejects.where(F.col("status") == "corrupt").write.mode("overwrite").parquet(
-            f"{self.state.root}/rejects/batch={batch_id}"
-        )
-        self.state.write("versions", batch_id, replace_versions(versions, newer))
-        self.state.write("groups", batch_id, next_groups)
-        self.state.write("weather", batch_id, next_weather)
-        self.state.write("combined", batch_id, next_combined)
-        self.state.commit(batch_id)
-        for cached in (new_groups, new_weather, newer, batch):
-            cached.unpersist()
+        return self.spark.read.parquet(f"{self.root}/rejects")
+
+    def process(self, batch: DataFrame, micro_batch: int) -> None:
+        """``foreachBatch`` handler: merges one micro-batch."""
+        p_raw, w_raw = (batch.where(F.col("feed") == feed).select(*RAW) for feed in ("pollution", "weather"))
+        changed, days = all_changed([self.pollution.add(p_raw, micro_batch), self.weather.add(w_raw, micro_batch)])
+        self.table.replace(changed, self._combine(self.pollution.of(changed, days), self.weather.of(changed, days)), days)
+        rejects = corrupt_payloads(p_raw, "pollution").unionByName(corrupt_payloads(w_raw, "weather"))
+        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/micro_batch={micro_batch}")
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Starts the stream; with ``available_now`` it stops once caught up."""

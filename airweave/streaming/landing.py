@@ -2,7 +2,7 @@
 
 A stateful windowed aggregation over the stream, in update mode: each
 micro-batch emits the new totals of the windows it touched, and those rows
-replace the same windows in the output snapshot.  No watermark is set, so a
+replace the same windows in an output table kept by day.  No watermark is set, so a
 row arriving late still counts in its hour; the state holds one row per feed
 and hour.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from airweave.streaming.state import Snapshots
+from airweave.sinks.store import read_or_empty, upsert_store
 
 VOLUME_SCHEMA = T.StructType(
     [
@@ -38,19 +38,17 @@ def hourly_volume(landed: DataFrame) -> DataFrame:
 
 class LandingVolume:
     def __init__(self, spark: SparkSession, state_root: str):
-        self.state = Snapshots(spark, state_root)
+        self.spark, self.path = spark, f"{state_root.rstrip('/')}/volume"
+        self.schema = T.StructType([*VOLUME_SCHEMA.fields, T.StructField("time", T.DateType())])
 
     def volume(self) -> DataFrame:
-        return self.state.read("volume", self.state.committed(), VOLUME_SCHEMA)
-
-    def process(self, updates: DataFrame, batch_id: int) -> None:
-        if self.state.is_committed(batch_id):
-            return
-        prev = self.state.read("volume", self.state.committed(), VOLUME_SCHEMA)
-        keys = ["feed", "window_start"]
-        merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*VOLUME_SCHEMA.fieldNames()))
-        self.state.write("volume", batch_id, merged)
-        self.state.commit(batch_id)
+        return read_or_empty(self.spark, self.path, self.schema).drop("time")
+
+    def process(self, updates: DataFrame, micro_batch: int) -> None:
+        """``foreachBatch`` handler: replaces the windows whose totals changed."""
+        updates = updates.withColumn("time", F.to_date("window_start")).persist()
+        upsert_store(self.spark, self.path, updates, self.schema, keys=["feed", "window_start"])
+        updates.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return (

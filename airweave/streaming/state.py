@@ -1,12 +1,17 @@
-"""Versioned table snapshots committed per micro-batch."""
+"""Rows of landed files, kept by day, with the newest version of a file in force."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airweave.columns import RAW
+from airweave.functions import batch_of
+from airweave.sinks.store import KEYS, read_or_empty, upsert_store
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -19,7 +24,17 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+FILE = ["city_name", "batch"]
+
+_FILES = T.StructType(
+    [
+        T.StructField("city_name", T.StringType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("days", T.ArrayType(T.DateType())),
+        T.StructField("micro_batch", T.LongType()),
+    ]
+)
 
 
 def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,70 +45,78 @@ def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path).select("feed", *RAW)
 
 
-class Snapshots:
-    """Named tables stored as ``<root>/<name>/v=<version>`` Parquet folders.
+class FileRows:
+    """What the landed files of one feed hold, as rows of a city and day.
 
-    ``commit(version)`` appends the version to a log table; readers only ever
-    see the latest committed version, so a half-written batch is invisible.
+    ``parse`` turns raw rows into rows with ``city_name, batch, fetched_at,
+    time`` and more columns.  They are stored below ``root`` by day and
+    micro-batch.  A newer version of a file replaces the older one's rows: on
+    days that it no longer holds, it leaves a mark (``present`` is false).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
-
-    def committed(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def is_committed(self, version: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
-
-    def read(self, name: str, version: int | None, schema: T.StructType) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={version}")
-
-    def write(self, name: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-
-    def commit(self, version: int) -> None:
-        row = self.spark.createDataFrame([(version,)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-
+    def __init__(self, spark: SparkSession, root: str, parse: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.parse = spark, root, parse
+        empty = spark.createDataFrame([], LANDED_SCHEMA).select(*RAW)
+        marks = [T.StructField("present", T.BooleanType()), T.StructField("micro_batch", T.LongType())]
+        self.schema = T.StructType([*parse(empty).schema.fields, *marks])
+
+    def _newer(self, raw: DataFrame, micro_batch: int) -> DataFrame:
+        """The batch's files that are newer than any version seen before, with the days ``old`` of that version."""
+        arrived = raw.groupBy(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).agg(
+            F.max("fetched_at").alias("fetched_at")
+        )
+        seen = read_or_empty(self.spark, f"{self.root}/files", _FILES).where(F.col("micro_batch") < micro_batch)
+        last = seen.groupBy(*FILE).agg(F.max("fetched_at").alias("seen"), F.max_by("days", "fetched_at").alias("old"))
+        newer = arrived.where("batch is not null").join(last, FILE, "left")
+        return newer.where("seen is null or fetched_at > seen").drop("seen")
+
+    def add(self, raw: DataFrame, micro_batch: int) -> DataFrame:
+        """Stores the rows of the batch's newer files; returns the city-days they change."""
+        newer = self._newer(raw, micro_batch).persist()
+        rows = self.parse(raw).where("time is not null").join(newer.drop("old"), [*FILE, "fetched_at"], "left_semi")
+        rows = rows.withColumn("present", F.lit(True)).persist()
+        gone = newer.select(*FILE, "fetched_at", F.explode("old").alias("time")).join(rows, [*FILE, "time"], "left_anti")
+        changed = rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True)
+        changed = changed.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+        writer = changed.repartition("time").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("time", "micro_batch").parquet(f"{self.root}/rows")
+        days = rows.groupBy(*FILE).agg(F.collect_set("time").alias("days"))
+        files = newer.drop("old").join(days, FILE, "left")
+        files.write.mode("overwrite").parquet(f"{self.root}/files/micro_batch={micro_batch}")
+        rows.unpersist()
+        newer.unpersist()
+        return self._rows().where(F.col("micro_batch") == micro_batch).select(*KEYS).distinct()
+
+    def _rows(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/rows", self.schema)
+
+    def of(self, city_days: DataFrame, days: list) -> DataFrame:
+        """The rows in force of ``city_days``; only the folders of ``days`` are read."""
+        rows = self._rows().where(F.col("time").isin(days)).join(city_days, KEYS, "left_semi")
+        newest = rows.groupBy(*FILE, "time").agg(F.max("fetched_at").alias("fetched_at"))
+        return rows.where("present").join(newest, [*FILE, "time", "fetched_at"], "left_semi").drop("present", "micro_batch")
+
+
+class CityDays:
+    """An output table by day, of which each micro-batch replaces the changed city-days.
+
+    A city-day left without rows keeps a mark (``present`` is false), so that its
+    folder is replaced too.
+    """
 
-def newer_versions(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    """``feed, city, file_name, fetched_at`` of the files that the batch lands a
-    newer version of than any seen before.  Older or equal arrivals are stale."""
-    latest = batch.groupBy("feed", "city", "file_name").agg(F.max("fetched_at").alias("fetched_at"))
-    seen = versions.select("feed", "city", "file_name", F.col("fetched_at").alias("seen"))
-    return (
-        latest.join(seen, ["feed", "city", "file_name"], "left")
-        .where(F.col("seen").isNull() | (F.col("fetched_at") > F.col("seen")))
-        .drop("seen")
-    )
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.columns = spark, path, schema.fieldNames()
+        self.schema = T.StructType([*schema.fields, T.StructField("present", T.BooleanType())])
 
+    def read(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.schema).where("present").select(*self.columns)
 
-def replace_versions(versions: DataFrame, newer: DataFrame) -> DataFrame:
-    keys = ["feed", "city", "file_name"]
-    return versions.join(newer.select(*keys), keys, "left_anti").unionByName(newer)
+    def replace(self, city_days: DataFrame, rows: DataFrame, days: list) -> None:
+        marked = city_days.join(rows.withColumn("present", F.lit(True)), KEYS, "left").na.fill(False, ["present"])
+        upsert_store(self.spark, self.path, marked, self.schema, days=days)
 
 
-VERSIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-    ]
-)
+def all_changed(parts: list[DataFrame]) -> tuple[DataFrame, list]:
+    """The city-days of all ``parts`` once, and their calendar days, which are few."""
+    changed = reduce(DataFrame.unionByName, parts).distinct()
+    return changed, [r.time for r in changed.select("time").distinct().collect()]
