@@ -79,6 +79,27 @@ def days_of_files(raw: DataFrame) -> DataFrame:
     return spans.select("city", F.explode(F.sequence("first", "last")).alias("day")).distinct()
 
 
+def city_day_status(
+    cities: DataFrame, first: str, last: str, combined: DataFrame, pollution_raw: DataFrame, weather_raw: DataFrame
+) -> DataFrame:
+    """Whether every listed city and day of ``[first, last]`` has a combined row
+    (``written``), only landed files that name the day (``empty``) or neither
+    (``missing``)."""
+    keys = ["city_name", "time"]
+    first_day, last_day = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    days = F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day)).otherwise(F.array()))
+    files = days_of_files(pollution_raw.select("city", "file_name").unionByName(weather_raw.select("city", "file_name")))
+    landed = files.select(F.col("city").alias("city_name"), F.col("day").alias("time"), F.lit(True).alias("landed"))
+    written = combined.select(*keys).distinct().withColumn("written", F.lit(True))
+    status = F.when(F.col("written"), "written").when(F.col("landed"), "empty").otherwise("missing")
+    return (
+        cities.select(F.col("slug").alias("city_name"), days.alias("time"))
+        .join(written, keys, "left")
+        .join(landed, keys, "left")
+        .select(*keys, status.alias("status"))
+    )
+
+
 def coverage_report(
     slugs: DataFrame,
     first: str,

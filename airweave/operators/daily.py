@@ -19,7 +19,7 @@ from airweave.operators.weather import weather_rows_of_versions
 from airweave.operators.raw import keep_newest, latest_keys
 
 
-def _run_files(raw: DataFrame, first: str, last: str, as_of: str, lag_days: int) -> DataFrame:
+def run_files(raw: DataFrame, first: str, last: str, as_of: str, lag_days: int) -> DataFrame:
     """Files named for a run date in ``[first, last]`` that is at least
     ``lag_days`` older than ``as_of``.
 
@@ -50,8 +50,8 @@ def daily_parts(
     and ``run_date``).  Weather: per file and date the row of the first
     position (``WEATHER_DAILY`` columns, ``batch`` and ``run_date``).
     """
-    p_raw = _run_files(pollution_raw, first, last, as_of, lag_days)
-    w_raw = _run_files(weather_raw, first, last, as_of, lag_days)
+    p_raw = run_files(pollution_raw, first, last, as_of, lag_days)
+    w_raw = run_files(weather_raw, first, last, as_of, lag_days)
     pollution = payload_summaries(p_raw, cities).withColumn("run_date", day_of_one_day_file(F.concat("batch", F.lit(".json"))))
     rows = weather_rows_of_versions(w_raw).where(F.col("time").isNotNull())
     rows = rows.join(cities.select(F.col("slug").alias("city")), "city", "left_semi")
@@ -68,6 +68,12 @@ def daily_parts(
     return pollution, weather
 
 
+def combined_runs(pollution: DataFrame, weather: DataFrame) -> DataFrame:
+    """The two parts of the daily runs joined: the combined columns and ``run_date``."""
+    weather = weather.select("city_name", "batch", "time", *METRICS)
+    return pollution.join(weather, ["city_name", "batch", "time"]).select(*COMBINED, "run_date")
+
+
 def daily_runs(
     pollution_raw: DataFrame,
     weather_raw: DataFrame,
@@ -82,13 +88,4 @@ def daily_runs(
     Columns: the 24 combined columns and ``run_date``.  A city gives at most
     one row per run date.
     """
-    pollution, weather = daily_parts(pollution_raw, weather_raw, cities, first, last, as_of, lag_days)
-    weather = weather.select("city_name", "batch", "time", *METRICS)
-    return pollution.join(weather, ["city_name", "batch", "time"]).select(*COMBINED, "run_date")
-
-
-def daily_run(
-    pollution_raw: DataFrame, weather_raw: DataFrame, cities: DataFrame, run_date: str, as_of: str, lag_days: int = 2
-) -> DataFrame:
-    """Combined rows of one run date; empty when the date is too recent."""
-    return daily_runs(pollution_raw, weather_raw, cities, run_date, run_date, as_of, lag_days).drop("run_date")
+    return combined_runs(*daily_parts(pollution_raw, weather_raw, cities, first, last, as_of, lag_days))

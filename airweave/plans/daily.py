@@ -22,61 +22,58 @@ from airweave.plans.inputs import Inputs
 from airweave.sinks.store import read_store, staging_path, upsert_store, write_by_day
 
 
+REPORT = "city_name string, time date, status string"
+
+
 def _dates(first: str, last: str) -> list[str]:
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     return [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
-def run_report(cities: DataFrame, pollution: DataFrame, weather: DataFrame, combined: DataFrame) -> DataFrame:
-    """Per listed city whether the run wrote a combined row, found its files
-    empty, or found no file at all (``status``: written, empty or missing)."""
-    def has(df: DataFrame, flag: str) -> DataFrame:
-        return df.select("city_name").distinct().withColumn(flag, F.lit(True))
-
-    listed = cities.select(F.col("slug").alias("city_name"))
-    status = (
-        F.when(F.col("c"), "written").when(F.col("p") | F.col("w"), "empty").otherwise("missing")
-    )
-    return (
-        listed.join(has(combined, "c"), "city_name", "left")
-        .join(has(pollution, "p"), "city_name", "left")
-        .join(has(weather, "w"), "city_name", "left")
-        .na.fill(False, ["c", "p", "w"])
-        .select("city_name", status.alias("status"))
-    )
-
-
 def run_daily(
     spark: SparkSession,
     root: str,
-    stores: dict[str, str],
+    stores: str,
     run_date: str,
     as_of: str,
     lag_days: int = 2,
-) -> DataFrame:
-    """Runs one date and upserts into ``stores`` (keys pollution, weather, combined).
-
-    A date less than ``lag_days`` old gives no rows and leaves every store as
-    it is; so does a city whose files give nothing.  Returns the per-city
-    report of the run.
+) -> tuple[DataFrame, DataFrame]:
+    """Runs one date and upserts into ``pollution``, ``weather`` and ``combined`` below ``stores``.
+
+    Only the city-days that the run produced are replaced.  A date less than
+    ``lag_days`` old gives no rows and leaves every store as it is; so does a city
+    whose files give nothing.  Returns the combined rows of the run and its report,
+    ``city_name, time, status`` per listed city: written, empty (its files landed
+    but gave no combined row) or missing; no rows for a date that is too recent.
     """
     inp = Inputs(spark, root)
+    files = [D.run_files(raw, run_date, run_date, as_of, lag_days) for raw in (inp.pollution_raw, inp.weather_raw)]
     pollution, weather = D.daily_parts(inp.pollution_raw, inp.weather_raw, inp.cities, run_date, run_date, as_of, lag_days)
-    pollution = pollution.persist()
-    weather = weather.persist()
-    combined = pollution.join(
-        weather.select("city_name", "batch", "time", *[c for c in COMBINED if c in WEATHER_DAILY and c not in POLLUTION_DAILY]),
-        ["city_name", "batch", "time"],
-    ).select(*COMBINED)
-    upsert_store(spark, stores["pollution"], pollution.select(*POLLUTION_DAILY), pollution.select(*POLLUTION_DAILY).schema)
-    upsert_store(spark, stores["weather"], weather.select(*WEATHER_DAILY), weather.select(*WEATHER_DAILY).schema)
-    upsert_store(spark, stores["combined"], combined, combined.schema)
-    report = run_report(inp.cities, pollution, weather, combined)
-    staged = staging_path(spark, f"daily-report-{run_date}")
-    report.write.mode("overwrite").parquet(staged)
-    pollution.unpersist()
-    weather.unpersist()
-    return spark.read.parquet(staged)
+    if dt.date.fromisoformat(run_date) > dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=lag_days):
+        nothing = D.combined_runs(pollution, weather).select(*COMBINED)
+        return spark.createDataFrame([], nothing.schema), spark.createDataFrame([], REPORT)
+    staged = staging_path(spark, f"daily-{run_date}")
+    rows = {}
+    for feed, part in {"pollution": pollution, "weather": weather}.items():
+        part.write.parquet(f"{staged}/{feed}")
+        rows[feed] = spark.read.schema(part.schema).parquet(f"{staged}/{feed}")
+    combined = D.combined_runs(rows["pollution"], rows["weather"])
+    combined.write.parquet(f"{staged}/combined")
+    rows["combined"] = spark.read.schema(combined.schema).parquet(f"{staged}/combined")
+    for name, columns in {"pollution": POLLUTION_DAILY, "weather": WEATHER_DAILY, "combined": COMBINED}.items():
+        fresh = rows[name].select(*columns)
+        upsert_store(spark, f"{stores}/{name}", fresh, fresh.schema)
+    written = rows["combined"].select("city_name").distinct().withColumn("written", F.lit(True))
+    landed = files[0].select("city").unionByName(files[1].select("city")).distinct()
+    landed = landed.select(F.col("city").alias("city_name"), F.lit(True).alias("landed"))
+    status = F.when(F.col("written"), "written").when(F.col("landed"), "empty").otherwise("missing")
+    report = (
+        inp.cities.select(F.col("slug").alias("city_name"))
+        .join(written, "city_name", "left")
+        .join(landed, "city_name", "left")
+        .select("city_name", F.to_date(F.lit(run_date)).alias("time"), status.alias("status"))
+    )
+    return rows["combined"].select(*COMBINED), report
 
 
 def replay_runs(

@@ -1,14 +1,17 @@
 """Named jobs over one folder of tables: each takes ``(spark, root)``.
 
 ``root`` is the folder holding ``city_list``, ``pollution_raw``,
-``weather_raw`` and ``stored_combined`` as Parquet.  Every job returns a lazy
-DataFrame over the whole tables; writing or exporting it is left to the caller
-(see ``airweave.plans.backfill`` and ``airweave.plans.daily`` for the jobs
-that also store their results).
+``weather_raw`` and ``stored_combined`` as Parquet.  Jobs return DataFrames
+over the whole tables.  Those that keep stores up to date write them below
+``stores``, by default a fresh folder in the session's checkpoint folder, and
+return the stored rows; the reports of ``airweave.plans.backfill`` and
+``airweave.plans.daily`` tell what became of each city-day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,12 @@ from airweave.operators import models as M
 from airweave.operators import regions
 from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day
 from airweave.operators.weather import newest_row_per_day
+from airweave.plans.backfill import run_backfill
+from airweave.plans.daily import replay_runs, run_daily
 from airweave.plans.inputs import Inputs
 from airweave.sinks import export as X
-from airweave.sinks.store import merge_city_days, staging_path
+from airweave.sinks.store import read_store, staging_path, upsert_store, write_by_day
+from airweave.sources.feeds import request_urls
 from airweave.sources.tables import read_table
 
 # Default parameters of the parameterised jobs.
@@ -46,8 +52,14 @@ def _both(fn, inp: Inputs) -> DataFrame:
 # Core tables -------------------------------------------------------------
 
 
-def backfill_combined(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).combined
+def backfill_combined(
+    spark: SparkSession, root: str, stores: str | None = None, first: str = COVERAGE_FIRST, last: str = COVERAGE_LAST
+) -> DataFrame:
+    """The combined table after the backfill has written it, its parts, its rejects
+    and ``report``, the status of every listed city-day."""
+    stores = stores or staging_path(spark, "backfill")
+    run_backfill(spark, root, stores, first, last).write.mode("overwrite").parquet(f"{stores}/report")
+    return read_store(spark, f"{stores}/combined", Inputs(spark, root).combined.schema)
 
 
 def pollution_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -99,9 +111,17 @@ def city_slugs(spark: SparkSession, root: str) -> DataFrame:
 # Daily runs, stores and export -------------------------------------------
 
 
-def daily_run(spark: SparkSession, root: str, run_date: str = DAY, as_of: str = AS_OF) -> DataFrame:
-    inp = Inputs(spark, root)
-    return D.daily_run(inp.pollution_raw, inp.weather_raw, inp.cities, run_date, as_of)
+def daily_run(
+    spark: SparkSession, root: str, run_date: str = DAY, as_of: str = AS_OF, stores: str | None = None
+) -> DataFrame:
+    """The combined rows that the run of one date produced, after it has upserted them.
+
+    ``report/run_date=...`` below ``stores`` keeps the status of every listed city.
+    """
+    stores = stores or staging_path(spark, "daily")
+    rows, report = run_daily(spark, root, stores, run_date, as_of)
+    report.write.mode("overwrite").parquet(f"{stores}/report/run_date={run_date}")
+    return rows
 
 
 def catchup_replay(spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF) -> DataFrame:
@@ -111,29 +131,40 @@ def catchup_replay(spark: SparkSession, root: str, first: str = DAILY_FIRST, las
     the session's checkpoint folder; each run's upsert is committed before the
     next run, so the latest run wins where runs give the same city-day.
     """
-    from airweave.plans.daily import replay_runs
-
     inp = Inputs(spark, root)
     runs = D.daily_runs(inp.pollution_raw, inp.weather_raw, inp.cities, first, last, as_of)
     return replay_runs(spark, inp.stored_combined, runs, first, last, staging_path(spark, "replay-store"))
 
 
-def store_upsert(spark: SparkSession, root: str) -> DataFrame:
+def store_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """A day-partitioned copy of ``stored_combined`` after the backfill's rows replaced their city-days."""
     inp = Inputs(spark, root)
-    return merge_city_days(inp.stored_combined.select(*COMBINED), inp.combined)
+    stored = inp.stored_combined.select(*COMBINED)
+    store = store or staging_path(spark, "combined-store")
+    write_by_day(stored, store)
+    fresh = staging_path(spark, "combined-fresh")
+    inp.combined.write.parquet(fresh)
+    upsert_store(spark, store, spark.read.parquet(fresh), stored.schema)
+    return read_store(spark, store, stored.schema)
 
 
-def export_search_documents(spark: SparkSession, root: str) -> DataFrame:
-    return X.documents(Inputs(spark, root).combined)
+def export_search_documents(spark: SparkSession, root: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Documents of all combined rows, sent first where ``send`` is given.
 
+    ``send`` is usually ``airweave.sinks.export.send_documents`` with its endpoint.
+    """
+    return X.sent(X.documents(Inputs(spark, root).combined), send)
 
-def export_day_documents(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
+
+def export_day_documents(
+    spark: SparkSession, root: str, day: str = DAY, send: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
     inp = Inputs(spark, root)
-    return X.day_documents(inp.combined, inp.slugs, day)
+    return X.sent(X.day_documents(inp.combined, inp.slugs, day), send)
 
 
-def export_tagged_documents(spark: SparkSession, root: str) -> DataFrame:
-    return X.documents(Inputs(spark, root).combined, X.TAGGED_INDEX, tagged=True)
+def export_tagged_documents(spark: SparkSession, root: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    return X.sent(X.documents(Inputs(spark, root).combined, X.TAGGED_INDEX, tagged=True), send)
 
 
 # Requests -----------------------------------------------------------------
@@ -172,28 +203,42 @@ def fetch_retry_queue(spark: SparkSession, root: str) -> DataFrame:
     return RQ.fetch_retry_queue(inp.cities, _both(R.triage, inp), read_table(spark, root, "fetch_failures"))
 
 
-def _pending_fetches(spark: SparkSession, root: str, feed: str, first: str, last: str, as_of: str) -> DataFrame:
-    from airweave.sources.feeds import request_urls
-
-    return request_urls(pending_requests(spark, root, first, last, as_of)).where(F.col("feed") == feed)
-
-
 def fetch_pollution(
-    spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF_TIME
+    spark: SparkSession, root: str, as_of: str = AS_OF_TIME, send: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """The pollution requests a fetch would send now, with their URLs (key left out).
+    """The pollution requests that are due, single days and whole ranges, with their URLs.
 
-    ``airweave.sources.feeds.fetch`` sends them and ``land`` appends the
-    responses to the raw table.
+    With ``send``, usually ``airweave.sources.feeds.fetch_and_land`` with its raw
+    tables and key, they are sent and the responses landed; the result is then
+    what could not be landed.
     """
-    return _pending_fetches(spark, root, "pollution", first, last, as_of)
+    requests = due_requests(spark, root, "pollution", as_of)
+    return send(requests) if send else requests
 
 
 def fetch_weather(
-    spark: SparkSession, root: str, first: str = DAILY_FIRST, last: str = DAILY_LAST, as_of: str = AS_OF_TIME
+    spark: SparkSession, root: str, as_of: str = AS_OF_TIME, send: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """The weather requests a fetch would send now, with their URLs."""
-    return _pending_fetches(spark, root, "weather", first, last, as_of)
+    """The weather requests that are due, sent and landed like those of ``fetch_pollution``."""
+    requests = due_requests(spark, root, "weather", as_of)
+    return send(requests) if send else requests
+
+
+def due_requests(spark: SparkSession, root: str, feed: str, as_of: str) -> DataFrame:
+    """Requests of one feed whose file has not landed yet.
+
+    A range asks for its days in the time zone of the backfill, a day in that of
+    the daily runs.
+    """
+    inp = Inputs(spark, root)
+    versions = Q.latest_raw_versions(inp.pollution_raw if feed == "pollution" else inp.weather_raw, feed)
+    days = RQ.request_plan(inp.cities, DAILY_FIRST, DAILY_LAST, as_of)
+    ranges = RQ.backfill_requests(inp.cities, BACKFILL_FIRST, BACKFILL_LAST).withColumn("day", F.to_date(F.lit(BACKFILL_LAST)))
+    parts = [
+        request_urls(RQ.pending_requests(plan.where(F.col("feed") == feed), versions, as_of), profile)
+        for plan, profile in ((days, "daily"), (ranges, "backfill"))
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 # Coverage and reconciliation ----------------------------------------------

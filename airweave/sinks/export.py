@@ -135,6 +135,13 @@ def send_documents(
     docs.select("_index", "_id", "_source").foreachPartition(_sender(endpoint, batch_size, post))
 
 
+def sent(docs: DataFrame, send: Callable[[DataFrame], None] | None) -> DataFrame:
+    """``docs`` after ``send`` took them, or as they are without one."""
+    if send:
+        send(docs)
+    return docs
+
+
 def write_bulk_files(docs: DataFrame, path: str) -> None:
     """Writes the bulk bodies as text files, for loading by another tool."""
     action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))

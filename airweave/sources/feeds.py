@@ -157,3 +157,9 @@ def land(responses: DataFrame, raw_paths: dict[str, str], staging: str) -> DataF
     for feed, path in raw_paths.items():
         staged.where(ok & (F.col("feed") == feed)).select(*RAW).write.mode("append").parquet(path)
     return staged.where(~ok).drop("body")
+
+
+def fetch_and_land(requests: DataFrame, raw_paths: dict[str, str], staging: str, **sending) -> DataFrame:
+    """Sends ``requests`` (see ``fetch`` for ``sending``) and lands the responses;
+    returns those that could not be landed."""
+    return land(fetch(requests, **sending), raw_paths, staging)

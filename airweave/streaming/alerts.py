@@ -35,7 +35,7 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
 class PoorAirAlerts:
     def __init__(self, spark: SparkSession, state_root: str):
-        root = state_root.rstrip("/")
+        self.spark, root = spark, state_root.rstrip("/")
         self.readings = FileRows(spark, f"{root}/readings", lambda raw: _by_day(pollution_readings(raw).drop("components")))
         self.table = CityDays(spark, f"{root}/alerts", self._decide(spark.createDataFrame([], self.readings.schema)).schema)
 

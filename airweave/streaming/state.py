@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airweave.columns import RAW
+from airweave.columns import FEEDS, RAW
 from airweave.functions import batch_of
 from airweave.sinks.store import KEYS, read_or_empty, upsert_store
 
@@ -45,6 +45,19 @@ def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path).select("feed", *RAW)
 
 
+def table_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Both raw tables below ``root`` as one stream of landed rows.
+
+    The trailing pattern lets a table be one Parquet file or a folder of them.
+    """
+    raw = T.StructType([f for f in LANDED_SCHEMA if f.name != "feed"])
+    feeds = [
+        spark.readStream.schema(raw).parquet(f"{root.rstrip('/')}/{feed}_raw.parquet*").select(F.lit(feed).alias("feed"), *RAW)
+        for feed in FEEDS
+    ]
+    return feeds[0].unionByName(feeds[1])
+
+
 class FileRows:
     """What the landed files of one feed hold, as rows of a city and day.
 
