@@ -3,8 +3,7 @@
 ``root`` is the folder holding ``city_list``, ``pollution_raw``,
 ``weather_raw`` and ``stored_combined`` as Parquet.  Jobs return DataFrames
 over the whole tables.  Those that keep stores up to date write them below
-``stores``, by default a fresh folder in the session's checkpoint folder, and
-return the stored rows; the reports of ``airweave.plans.backfill`` and
+``stores`` and return the stored rows; the reports of ``airweave.plans.backfill`` and
 ``airweave.plans.daily`` tell what became of each city-day.
 """
 
@@ -31,7 +30,7 @@ from airweave.plans.backfill import run_backfill
 from airweave.plans.daily import replay_runs, run_daily
 from airweave.plans.inputs import Inputs
 from airweave.sinks import export as X
-from airweave.sinks.store import read_store, staging_path, upsert_store, write_by_day
+from airweave.sinks.store import merge_city_days, read_store, staging_path, upsert_store, write_by_day
 from airweave.sources.feeds import request_urls
 from airweave.sources.tables import read_table
 
@@ -55,9 +54,10 @@ def _both(fn, inp: Inputs) -> DataFrame:
 def backfill_combined(
     spark: SparkSession, root: str, stores: str | None = None, first: str = COVERAGE_FIRST, last: str = COVERAGE_LAST
 ) -> DataFrame:
-    """The combined table after the backfill has written it, its parts, its rejects
-    and ``report``, the status of every listed city-day."""
-    stores = stores or staging_path(spark, "backfill")
+    """The combined table.  With ``stores`` the backfill first writes it there, with its
+    parts, its rejects and ``report``, the status of every listed city-day."""
+    if stores is None:
+        return Inputs(spark, root).combined
     run_backfill(spark, root, stores, first, last).write.mode("overwrite").parquet(f"{stores}/report")
     return read_store(spark, f"{stores}/combined", Inputs(spark, root).combined.schema)
 
@@ -137,10 +137,14 @@ def catchup_replay(spark: SparkSession, root: str, first: str = DAILY_FIRST, las
 
 
 def store_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """A day-partitioned copy of ``stored_combined`` after the backfill's rows replaced their city-days."""
+    """``stored_combined`` after the backfill's rows replaced their city-days.
+
+    With ``store`` the result is kept there as a table partitioned by day.
+    """
     inp = Inputs(spark, root)
     stored = inp.stored_combined.select(*COMBINED)
-    store = store or staging_path(spark, "combined-store")
+    if store is None:
+        return merge_city_days(stored, inp.combined)
     write_by_day(stored, store)
     fresh = staging_path(spark, "combined-fresh")
     inp.combined.write.parquet(fresh)
