@@ -144,7 +144,11 @@ TRANSDUCERS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
 
 
 def disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only once disguises are off, without those that touch a plain one."""
+    """Identifiers that show, or show in full, only once disguises are off.
+
+    Left out are those that lie within a plain one of their kind.  A plain one may
+    be a fragment of a disguised one, as when only the first letter is disguised.
+    """
     tracked = None
     for pattern, write in TRANSDUCERS:
         now = tracked.text if tracked else text
@@ -154,7 +158,7 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
     if tracked is None:
         return []
     found = [(tracked.starts[a], tracked.ends[b - 1], kind) for a, b, kind in identifiers(tracked.text)]
-    return [s for s in found if not any(s[0] < p[1] and p[0] < s[1] for p in plain)]
+    return [s for s in found if not any(p[0] <= s[0] and s[1] <= p[1] and p[2] == s[2] for p in plain)]
 
 
 def listed(spans: list[Span]) -> str:
@@ -166,8 +170,9 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """One row per input row: key, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``, ``spans``, ``n_disguised``.
 
     The counts and ``base_sha256`` cover plain identifiers, ``spans`` also the
-    disguised ones.  Places are code points, ends exclusive.  A null or empty
-    text has none.  Repeated rows give repeated results; an empty table none.
+    disguised ones, which may overlap a plain fragment.  Places are code points,
+    ends exclusive.  A null or empty text has none.  Repeated rows give repeated
+    results; an empty table none.
     """
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
 

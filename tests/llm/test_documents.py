@@ -77,6 +77,9 @@ def test_plain_identifiers_match_their_patterns():
         ("ask ann (at) mail (dot) example (dot) com now", "ask <EMAIL> now"),
         ("ask ann at mail dot example dot org please", "ask <EMAIL> please"),
         ("ask аnn@exаmple.com", "ask <EMAIL>"),
+        ("ask jоhn@example.com now", "ask <EMAIL> now"),
+        ("ask ann@mail.exаmple.com now", "ask <EMAIL> now"),
+        ("ask jo\u00adhn@example.com now", "ask <EMAIL> now"),
         ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ!", "<EMAIL>!"),
         ("call plus four four seven seven zero zero nine zero zero one two now", "call <PHONE> now"),
         ("four one one one one one one one one one one one one one one one", "<CARD>"),
@@ -88,6 +91,13 @@ def test_disguised_identifiers(text, hidden):
     assert pii.redact_text(text) == hidden
 
 
+def test_disguised_identifiers_beside_their_plain_fragments():
+    text = "jоhn@example.com, a@b.co"
+    plain = pii.identifiers(text)
+    assert pii.listed(plain) == "email:2:16,email:18:24"
+    assert pii.disguised(text, plain) == [(0, 16, "email")]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = documents(spark, [None, "", "a@b.co " + "x" * 100_000 + " 10.0.0.1"])
     found = by_key(pii.find_personal_data(docs))
