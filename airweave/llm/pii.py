@@ -111,11 +111,22 @@ _POINT = "(?:dot|point|punkt|punto)"
 _SPELLED = re.compile(rf"\b(?:plus[ ,-]+)?{_ONE}(?:[ ,-]+(?:{_POINT}[ ,-]+)?{_ONE}\b){{3,}}", re.I)
 _SPELLED_PART = re.compile(rf"plus|{_POINT}|{_ONE}", re.I)
 _BRACKETED = re.compile(r"\s?[\[({<]\s?(at|@|dot|\.|punkt|punto)\s?[\])}>]\s?", re.I)
-# In prose, "at" and "dot" without brackets count only before one of these domain endings.
-_ENDING = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)"
-_TO_ENDING = rf"(?:[a-z0-9-]+(?:\.|\x20dot\x20))*{_ENDING}\b"
-_DOT = re.compile(rf"(?<=[a-z0-9])\x20dot\x20(?={_TO_ENDING})", re.I)
-_AT = re.compile(rf"(?<=[a-z0-9])\x20at\x20(?=[a-z0-9.-]+\x20dot\x20{_TO_ENDING})", re.I)
+# A whole address of which some is spoken: names joined by "dot", "at" or @, and labels joined by "dot".
+# Without a "dot" in the name, the domain needs one, as "at" alone is ordinary prose.
+_NAME = r"[a-z0-9._%+-]++"
+_LABEL = r"[a-z0-9-]++"
+_TOP = r"[a-z]{2,}(?![a-z0-9-])"
+# After "at", one of these and "dot" are prose ("look at the dot on it") unless a common domain ending follows.
+_PROSE = r"(?:an?|the|this|that|each|every|one|another|any|some|no|which|my|your|his|her|its|our|their|red|polka)"
+_ENDING = r"(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)\b"
+_SPOKEN = re.compile(
+    # Only the first name of a row starts a match, so a long row is read once.
+    rf"(?<![a-z0-9._%+-])(?<![a-z0-9._%+-]\x20dot\x20){_NAME}(\x20dot\x20{_NAME})*+"
+    rf"(?:@|\x20at\x20(?!{_PROSE}\x20dot\x20(?!{_ENDING})))"
+    rf"(?(1)|(?=(?:{_LABEL}\.)*+{_LABEL}\x20dot\x20))(?:{_LABEL}(?:\.|\x20dot\x20))+{_TOP}",
+    re.I | re.A,
+)
+_SPOKEN_PART = re.compile(r"\x20(at|dot)\x20", re.I)
 
 
 def _glyph(m: re.Match) -> str:
@@ -133,15 +144,25 @@ def _spelled(m: re.Match) -> str:
     return "".join("+" if p == "plus" else _DIGIT.get(p, ".") for p in parts)
 
 
+def _written(m: re.Match) -> str:
+    return _SPOKEN_PART.sub(lambda part: "@" if part[1].lower() == "at" else ".", m[0])
+
+
 #: The disguises in the order in which they are taken off.
 TRANSDUCERS: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
     (_GLYPH, _glyph),
     (_SPELLED, _spelled),
     (_BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else "."),
-    (_AT, lambda m: "@"),
-    (_DOT, lambda m: "."),
+    (_SPOKEN, _written),
 )
 
+# Cheap looks that tell most texts without a disguise.
+_QUICK: dict[re.Pattern, Callable[[str], bool]] = {
+    _GLYPH: lambda text: not text.isascii(),
+    _SPELLED: _may_spell,
+    _SPOKEN: lambda text: " dot " in text.lower(),
+}
+
 
 def disguised(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show, or show in full, only once disguises are off.
@@ -152,7 +173,9 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
     tracked = None
     for pattern, write in TRANSDUCERS:
         now = tracked.text if tracked else text
-        if (pattern is not _GLYPH or not now.isascii()) and (pattern is not _SPELLED or _may_spell(now)) and pattern.search(now):
+        if (quick := _QUICK.get(pattern)) and not quick(now):
+            continue
+        if pattern.search(now):
             tracked = tracked or Tracked(text, list(range(len(text))), list(range(1, len(text) + 1)))
             tracked = tracked.rewrite(pattern, write)
     if tracked is None:

@@ -76,6 +76,10 @@ def test_plain_identifiers_match_their_patterns():
     [
         ("ask ann (at) mail (dot) example (dot) com now", "ask <EMAIL> now"),
         ("ask ann at mail dot example dot org please", "ask <EMAIL> please"),
+        ("ask john dot smith at example dot com now", "ask <EMAIL> now"),
+        ("ask john dot smith (at) example (dot) com now", "ask <EMAIL> now"),
+        ("ask ann at mail dot example dot ca now", "ask <EMAIL> now"),
+        ("look at the dot product, then meet at example.com", "look at the dot product, then meet at example.com"),
         ("ask аnn@exаmple.com", "ask <EMAIL>"),
         ("ask jоhn@example.com now", "ask <EMAIL> now"),
         ("ask ann@mail.exаmple.com now", "ask <EMAIL> now"),
