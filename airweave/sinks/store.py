@@ -37,9 +37,11 @@ def write_by_day(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes ``df`` partitioned by ``time``, one task per day partition.
 
     With dynamic partition overwrite only the days present in ``df`` are
-    replaced.
+    replaced.  The number of tasks is fixed, as adaptive execution merges them by
+    size: one task would then create the files of a thousand small days in turn.
     """
-    writer = df.repartition("time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(tasks, "time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("time").parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,7 @@ from airweave.plans import streams
 from airweave.plans.backfill import run_backfill
 from airweave.plans.inputs import Inputs
 from airweave.sinks.export import send_documents
+from airweave.sinks.store import write_by_day
 from airweave.sources.feeds import fetch_and_land
 from airweave.sources.tables import raw_tables
 from airweave.streaming.alerts import poor_air_alerts
@@ -66,6 +68,33 @@ def test_backfill_stores_rejects_and_reports(spark, root, tmp_path):
     assert os.path.isdir(f"{stores}/combined/time={DAY}")
 
 
+def test_backfill_stores_its_tables_without_a_given_folder(spark, root):
+    (file,) = q.backfill_combined(spark, root).inputFiles()
+    stores, _, name = file.partition("/combined/")
+    assert name.startswith(f"time={DAY}/")
+    assert [spark.read.parquet(f"{stores}/{t}").count() for t in ("pollution", "weather", "combined", "rejects")] == [1, 2, 1, 1]
+    statuses = {r.status for r in spark.read.parquet(f"{stores}/report").collect()}
+    assert statuses == {"written", "empty", "missing"}
+
+
+def test_upsert_stores_by_day_without_a_given_folder(spark, root, tmp_path):
+    tables = f"{tmp_path}/tables"
+    shutil.copytree(root, tables)
+    old = q.backfill_combined(spark, root).withColumn("pm2_5", F.lit(1.0))
+    old.unionByName(old.withColumn("time", F.date_sub("time", 1))).write.mode("overwrite").parquet(f"{tables}/stored_combined.parquet")
+    stored = q.store_upsert(spark, tables)
+    assert sorted((str(r.time), r.pm2_5) for r in stored.collect()) == [("2025-07-14", 1.0), (DAY, 20.0)]
+    assert sorted(f.split("/")[-2] for f in stored.inputFiles()) == ["time=2025-07-14", f"time={DAY}"]
+
+
+def test_small_days_are_written_by_several_tasks(spark, tmp_path):
+    days = spark.range(64).select("id", F.expr("date_add(date'2025-01-01', int(id))").alias("time"))
+    write_by_day(days, f"{tmp_path}/store")
+    files = spark.read.parquet(f"{tmp_path}/store").inputFiles()
+    assert len(files) == 64
+    assert len({f.split("/part-")[1][:5] for f in files}) > 1
+
+
 def test_daily_run_upserts_and_tells_empty_from_missing(spark, root, tmp_path):
     stores = f"{tmp_path}/stores"
     assert q.daily_run(spark, root, DAY, "2025-07-16", stores).isEmpty()
