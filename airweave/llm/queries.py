@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airweave.llm.ball_tree import largest_inner_products
+from airweave.llm.licences import find_licences
 from airweave.llm.mixing import mix_sources
 from airweave.llm.neighbour_graph import nearest_neighbours
 from airweave.llm.packing import pack_documents
 from airweave.llm.pii import find_personal_data
 from airweave.llm.quality import score_documents
+from airweave.llm.resampling import resample
 from airweave.llm.sharding import assign_shards
 from airweave.llm.simhash import near_duplicates
 from airweave.llm.substring_dedup import remove_repeated_passages
 from airweave.llm.suffix_dedup import remove_repeated_strings
 from airweave.llm.tables import table
 
+# The names of licences whose places are counted.
+LICENCE_NAMES = ["gnu general public license", "apache license", "cc by", "mit license"]
+
 
 def tokenizer_path() -> str:
     """The tokenizer file for packing, in the folder that ``TOKENIZER_DIR`` names."""
@@ -76,3 +81,23 @@ def unrepeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
     kept = remove_repeated_strings(table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents name a licence, and the licences whose notices they hold."""
+    found = find_licences(table(spark, root, "documents"))
+    named = F.filter("notices", lambda x: x["text"].isin(LICENCE_NAMES))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+    word = lambda best: best(F.transform("named", lambda x: x["word"]))
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        word(F.array_min).alias("first_word"), word(F.array_max).alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of all documents drawn to look most like the benchmark's texts."""
+    drawn = resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

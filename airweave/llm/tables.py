@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from airweave.sources.tables import read_table
 # A word is a run of anything but ASCII white space; ``bytes.split()`` splits alike.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Digits, small letters and all bytes of characters beyond ASCII make plain words.
+_IN_WORDS = bytes(b if b >= 0x80 or chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" else 0x20 for b in range(256))
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -45,3 +49,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def plain_words(text: str | None, block_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text without punctuation and A-Z in small letters, by blocks of bounded size."""
+    plain, start = (text or "").encode().lower().translate(_IN_WORDS), 0
+    while start < len(plain):
+        end = plain.find(b" ", start + block_bytes)
+        end = len(plain) if end < 0 else end
+        yield plain[start:end].split()
+        start = end
