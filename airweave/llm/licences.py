@@ -1,10 +1,10 @@
 """Finding licence notices in files with a positional index of rare words.
 
-The index lists where each word stands in the licence texts.  How many files of
-the corpus hold a word tells how rare it is.  The rarest words of a licence are
-looked up in each file; where they stand at the same distances as in the licence,
-its mandatory phrases must follow word for word.  Short names count only if all of
-their words stand in a row, long notices also with some words changed.
+How many files of the corpus hold a word tells how rare it is.  The index lists, for
+the rarest words of every licence, where they stand in its text.  A file's words are
+looked up there; each posting tells where the licence would start.  Where postings
+agree, the licence's mandatory phrases must follow word for word.  Short names count
+only if all of their words stand in a row, long notices also with some words changed.
 """
 
 from __future__ import annotations
@@ -84,12 +84,37 @@ LICENCES = [
 ]
 
 Places = dict[bytes, np.ndarray]
+Postings = dict[bytes, list[tuple[int, int]]]
 
 
 def licence_words(licences: list[Licence]) -> set[bytes]:
     return {w for licence in licences for w in licence.text.encode().split()}
 
 
+def rare_words(licence: Licence, files: dict[bytes, int]) -> list[int]:
+    """The places of a licence's rarest words, the rarest first."""
+    words = licence.text.encode().split()
+    return sorted(range(len(words)), key=lambda i: (files.get(words[i], 0), i))[:LOOKED_UP]
+
+
+def rare_word_index(licences: list[Licence], files: dict[bytes, int]) -> Postings:
+    """For each rare word, the numbers of the licences that it is rare in, and its place there."""
+    index: Postings = {}
+    for number, licence in enumerate(licences):
+        for i in rare_words(licence, files):
+            index.setdefault(licence.text.encode().split()[i], []).append((number, i))
+    return index
+
+
+def looked_up(places: Places, index: Postings) -> dict[int, list[np.ndarray]]:
+    """Per licence that shares rare words with a file, where it would start by each of them."""
+    starts: dict[int, list[np.ndarray]] = {}
+    for word in index.keys() & places.keys():
+        for number, i in index[word]:
+            starts.setdefault(number, []).append(places[word] - i)
+    return starts
+
+
 def positions(text: str | None, known: set[bytes]) -> tuple[int, Places]:
     """How many words a text has, and where each of the known ones stands."""
     seen, places = 0, {}
@@ -114,27 +139,27 @@ def in_a_row(words: list[bytes], places: Places, files: dict[bytes, int]) -> np.
     return starts
 
 
-def alike(licence: Licence, places: Places, files: dict[bytes, int]) -> list[tuple[int, float]]:
-    """Where a long notice starts, and the share of its words that stand at their distance from there."""
-    words = licence.text.encode().split()
-    rarest = sorted(range(len(words)), key=lambda i: (files.get(words[i], 0), i))[:LOOKED_UP]
-    if 2 * sum(words[i] in places for i in rarest) <= len(rarest):
-        return []
-    offsets = [np.unique(places.get(w, np.zeros(0, np.int64)) - i) for i, w in enumerate(words)]
-    starts = np.unique(np.concatenate([offsets[i] for i in rarest]))
+def near(at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each start, whether a sorted place lies at most ``SLACK`` words from it."""
+    return np.searchsorted(at, starts + SLACK, "right") > np.searchsorted(at, starts - SLACK)
 
-    def agree(chosen: list[int]) -> np.ndarray:
-        near = [np.searchsorted(offsets[i], starts + SLACK, "right") > np.searchsorted(offsets[i], starts - SLACK) for i in chosen]
-        return np.mean(near, axis=0)
 
-    if not len(starts) or not len(starts := starts[agree(rarest) > 0.5]):
+def alike(licence: Licence, rare: list[np.ndarray], places: Places, files: dict[bytes, int]) -> list[tuple[int, float]]:
+    """Where a long notice starts, and the share of its words that stand at their distance from there."""
+    words = licence.text.encode().split()
+    needed = min(LOOKED_UP, len(words)) // 2 + 1
+    if len(rare) < needed:
         return []
+    starts = np.unique(np.concatenate(rare))
+    starts = starts[np.sum([near(at, starts) for at in rare], axis=0) >= needed]
     for phrase in licence.must_have:
         at = np.sort(in_a_row(phrase.encode().split(), places, files))
         within = np.searchsorted(at, starts + len(words) + SLACK) > np.searchsorted(at, starts - SLACK)
         starts = starts[within]
+    none = np.zeros(0, np.int64)
+    shares = np.mean([near(places.get(word, none) - i, starts) for i, word in enumerate(words)], axis=0)
     found: list[tuple[int, float]] = []
-    for start, share in zip(starts.tolist(), agree(list(range(len(words)))).tolist() if len(starts) else [], strict=True):
+    for start, share in zip(starts.tolist(), shares.tolist(), strict=True):
         if found and start - found[-1][0] < len(words):  # the same notice, seen from another word
             found[-1] = max(found[-1], (start, share), key=lambda x: x[1])
         else:
@@ -168,6 +193,7 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", lice
     """
     known = licence_words(licences)
     files = files_with(docs, text, known)
+    index = rare_word_index(licences, files)
 
     @F.pandas_udf("n_words long, notices array<struct<label: string, text: string, word: long, share: double>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -175,9 +201,10 @@ def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", lice
         for t in texts:
             n, places = positions(t, known)
             notices = []
-            for licence in licences:
+            for number, rare in sorted(looked_up(places, index).items()):
+                licence = licences[number]
                 if licence.must_have:
-                    found = alike(licence, places, files)
+                    found = alike(licence, rare, places, files)
                 else:
                     found = [(at, 1.0) for at in np.sort(in_a_row(licence.text.encode().split(), places, files)).tolist()]
                 notices += [{"label": licence.label, "text": licence.text, "word": at, "share": share} for at, share in found]

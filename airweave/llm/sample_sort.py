@@ -8,7 +8,7 @@ it tell the rank of its first row.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,9 +51,11 @@ def with_ranks(rows: DataFrame, order: list[str]) -> DataFrame:
     splitters = [places[len(places) * i // segments] for i in range(1, segments)] if places else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = [bisect_left(range(batch.num_rows), s, key=lambda i: _place(batch, order, i)) for s in splitters]
-            segment = np.searchsorted(firsts, np.arange(batch.num_rows), side="right")
+        for batch in filter(len, batches):
+            # A sorted batch spans few segments, so only the splitters within it are looked for.
+            low, high = (bisect_right(splitters, _place(batch, order, i)) for i in (0, batch.num_rows - 1))
+            firsts = [bisect_left(range(batch.num_rows), s, key=lambda i: _place(batch, order, i)) for s in splitters[low:high]]
+            segment = low + np.searchsorted(firsts, np.arange(batch.num_rows), side="right")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment, pa.int64())], [*batch.schema.names, "segment"])
 
     exchanged = runs.mapInArrow(cut, rows.select("*", F.lit(0).cast("long").alias("segment")).schema)
