@@ -1,10 +1 @@
-"""Readers for the city list, the raw landing tables and stored tables."""
-
-from airweave.sources.tables import (
-    raw_table,
-    raw_tables,
-    read_city_csv,
-    read_raw_folder,
-    read_table,
-    read_table_tree,
-)
+"""Readers for landed files, stored tables and the city list, and senders for the web feeds."""

@@ -1,4 +1,4 @@
-"""Scans of the tables and file trees the jobs read.
+"""Scans of the tables and files the jobs read.
 
 Each reader names the columns it needs so that the Parquet scan reads only
 those columns; filters applied later are pushed into the scan by Catalyst.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airweave.columns import RAW
+from airweave.columns import COMBINED, RAW
 
 CITY_SCHEMA = T.StructType(
     [
@@ -21,6 +21,9 @@ CITY_SCHEMA = T.StructType(
     ]
 )
 
+_OTHER_TYPES = {"aqi_mode": T.LongType(), "population": T.LongType(), "time": T.DateType(), "city_name": T.StringType()}
+COMBINED_SCHEMA = T.StructType([T.StructField(c, _OTHER_TYPES.get(c, T.DoubleType())) for c in COMBINED])
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table stored as ``<root>/<name>.parquet`` (a file or a folder)."""
@@ -40,45 +43,22 @@ def raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_city_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The city list kept as a CSV with a header row, read with a fixed schema."""
-    return spark.read.csv(path, schema=CITY_SCHEMA, header=True, enforceSchema=False)
-
-
-def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Raw files landed as ``<root>/<city>/<file_name>``, one document per file.
-
-    Gives the raw table's columns: the city and file name come from the path,
-    ``fetched_at`` from the file's modification time and ``n_bytes`` from its
-    size.  Spark's file sources skip zero-byte files, so those count as missing.
-    """
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value").alias("body"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("n_bytes"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-        )
-    )
-    parts = F.split(F.col("path"), "/")
-    return files.select(
-        F.url_decode(F.element_at(parts, -2)).alias("city"),
-        F.url_decode(F.element_at(parts, -1)).alias("file_name"),
-        "fetched_at",
-        F.col("n_bytes").cast("bigint").alias("n_bytes"),
-        "body",
-    )
-
-
-def read_table_tree(spark: SparkSession, root: str, schema: T.StructType | str, ignore_corrupt: bool = False) -> DataFrame:
-    """Every Parquet file below ``root`` with a fixed schema, in one scan.
+    """The city list kept as a CSV file with a header row.
 
-    Used for trees written one file per city and day in folders that are not
-    ``key=value`` partitions.  ``ignore_corrupt`` skips unreadable files.
+    ``name, latitude, longitude, population, record, reason``.  The last two are
+    null for a good record.  A record with too many or too few fields, or with
+    anything but a number where one belongs, keeps its text and the reason.  Names
+    come as they are written, quoted line breaks included; an empty number is null.
     """
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    if ignore_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(root)
+    fields = CITY_SCHEMA.names
+    typed = T.StructType([*CITY_SCHEMA.fields, T.StructField("record", T.StringType())])
+    options = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "record"}
+    rows = spark.read.csv(path, schema=typed, enforceSchema=True, **options)
+    # A record's own fields as text, one more than there should be, tell what is wrong with it.
+    text = F.from_csv("record", ", ".join(f"f{i} string" for i in range(len(fields) + 1)), {"escape": '"', "multiLine": "true"})
+    number = lambda i: text[f"f{i}"].isNotNull() & text[f"f{i}"].try_cast(CITY_SCHEMA[i].dataType).isNull()
+    reason = F.when(text[f"f{len(fields)}"].isNotNull(), F.lit(f"more than {len(fields)} fields"))
+    for i, name in list(enumerate(fields))[1:]:
+        reason = reason.when(number(i), F.lit(f"{name} is not a number"))
+    reason = F.when(F.col("record").isNotNull(), reason.otherwise(F.lit(f"not {len(fields)} fields")))
+    return rows.select(F.coalesce("name", F.lit("")).alias("name"), *fields[1:], "record", reason.alias("reason"))
