@@ -33,33 +33,47 @@ def merge_city_days(stored: DataFrame, fresh: DataFrame, keys: list[str] = KEYS)
     return kept.unionByName(fresh.select(*columns))
 
 
-def write_by_day(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes ``df`` partitioned by ``time``, one task per day partition.
+def write_by_day(df: DataFrame, path: str, mode: str = "overwrite", by: str = "time") -> None:
+    """Writes ``df`` partitioned by ``time``, or the column ``by``, one task per partition.
 
-    With dynamic partition overwrite only the days present in ``df`` are
+    With dynamic partition overwrite only the partitions present in ``df`` are
     replaced.  The number of tasks is fixed, as adaptive execution merges them by
     size: one task would then create the files of a thousand small days in turn.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartition(tasks, "time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("time").parquet(path)
+    writer = df.repartition(tasks, by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by).parquet(path)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A day-partitioned store with a fixed schema; columns in ``schema`` order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_store(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """A partitioned store with a fixed schema; columns in ``schema`` order.
+
+    ``base`` is the store's own folder where ``path`` names partitions of it.
+    """
+    return spark.read.schema(schema).option("basePath", base or path).parquet(path).select(*schema.fieldNames())
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
     """The store at ``path``, or no rows where nothing has been written yet."""
     try:
-        return read_store(spark, path, schema)
+        return read_store(spark, path, schema, base)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
+def read_folders(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
+    """The partitions ``column=value`` of a store, for those of ``values`` that it holds.
+
+    Only their files are listed and read, so the cost does not grow with the store.
+    Values are dates, or text of letters, digits, ``_`` and ``-``.
+    """
+    if not values:
+        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, f"{path}/{column}={{{','.join(map(str, values))}}}", schema, base=path)
+
+
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for staged output."""
     return f"{checkpoint_root(spark)}/staging/{name}-{uuid.uuid4().hex}"
@@ -94,8 +108,8 @@ def upsert_store(
     ``fresh`` with no rows leaves the store untouched.
 
     ``days``, when the caller already knows them, lists every ``time`` of
-    ``fresh``; the store scan is then pruned to those partition folders by a
-    literal filter and no job is spent finding them.  ``present``, the days
+    ``fresh``; only those folders of the store are then listed and read, and no
+    job is spent finding them.  ``present``, the days
     the store holds, lets the merge read just the folders of ``days`` without
     listing the whole store; the caller keeps it up to date.  ``keys`` are the
     columns by which rows replace each other, city and day unless told otherwise.
@@ -103,7 +117,6 @@ def upsert_store(
     fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if days is not None:
         touched = len(days)
-        day_filter = F.col("time").isin(list(days))
     else:
         day_rows = fresh.select("time").distinct()
         touched = day_rows.count()
@@ -115,7 +128,9 @@ def upsert_store(
         write_by_day(merged.select(*schema.fieldNames()), path)
         present.update(days)
         return touched
-    stored = read_or_empty(spark, path, schema)
-    stored_days = stored.where(day_filter) if days is not None else stored.join(day_rows, "time", "left_semi")
+    if days is not None:
+        stored_days = read_folders(spark, path, schema, "time", days)
+    else:
+        stored_days = read_or_empty(spark, path, schema).join(day_rows, "time", "left_semi")
     write_by_day(merge_city_days(stored_days, fresh, keys).select(*schema.fieldNames()), path)
     return touched

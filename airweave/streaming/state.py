@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airweave.columns import FEEDS, RAW
 from airweave.functions import batch_of
-from airweave.sinks.store import KEYS, read_or_empty, upsert_store
+from airweave.sinks.store import KEYS, read_folders, read_or_empty, upsert_store, write_by_day
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -26,17 +26,26 @@ LANDED_SCHEMA = T.StructType(
 
 FILE = ["city_name", "batch"]
 
+# What is known of a file: its newest version, the days that this holds, the
+# micro-batch it came in, and what was known before.
+_VERSION = [T.StructField("fetched_at", T.TimestampType()), T.StructField("days", T.ArrayType(T.DateType()))]
 _FILES = T.StructType(
     [
         T.StructField("city_name", T.StringType()),
         T.StructField("batch", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("days", T.ArrayType(T.DateType())),
+        *_VERSION,
         T.StructField("micro_batch", T.LongType()),
+        T.StructField("before", T.StructType(_VERSION)),
+        T.StructField("part", T.StringType()),
     ]
 )
 
 
+def _part(batch: Column) -> Column:
+    """The part of the state that a file is in: all files named for the same first day share one."""
+    return F.regexp_replace(F.substring(batch, 1, len("full_2025-01-01")), "[^0-9A-Za-z_-]", "_")
+
+
 def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed raw rows from Parquet files arriving under ``path``."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
@@ -62,52 +71,61 @@ class FileRows:
     """What the landed files of one feed hold, as rows of a city and day.
 
     ``parse`` turns raw rows into rows with ``city_name, batch, fetched_at,
-    time`` and more columns.  They are stored below ``root`` by day and
-    micro-batch.  A newer version of a file replaces the older one's rows: on
-    days that it no longer holds, it leaves a mark (``present`` is false).
+    time`` and more columns.  ``rows`` below ``root`` keeps those of each file's
+    newest version by day; a day that a newer version no longer holds keeps a mark
+    (``present`` is false).  ``files`` keeps one row per file, by the day that its
+    name begins with.  Both are replaced part by part, so a micro-batch reads and
+    writes only the parts that its own files belong to, however long the history.
+
+    A micro-batch run again after a failure starts from what was known ``before``
+    it, and so writes the same parts once more.
     """
 
     def __init__(self, spark: SparkSession, root: str, parse: Callable[[DataFrame], DataFrame]):
         self.spark, self.root, self.parse = spark, root, parse
         empty = spark.createDataFrame([], LANDED_SCHEMA).select(*RAW)
-        marks = [T.StructField("present", T.BooleanType()), T.StructField("micro_batch", T.LongType())]
-        self.schema = T.StructType([*parse(empty).schema.fields, *marks])
+        self.schema = T.StructType([*parse(empty).schema.fields, T.StructField("present", T.BooleanType())])
 
     def _newer(self, raw: DataFrame, micro_batch: int) -> DataFrame:
-        """The batch's files that are newer than any version seen before, with the days ``old`` of that version."""
+        """The batch's files that are newer than any version before it, with that version as ``before``."""
         arrived = raw.groupBy(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).agg(
             F.max("fetched_at").alias("fetched_at")
         )
-        seen = read_or_empty(self.spark, f"{self.root}/files", _FILES).where(F.col("micro_batch") < micro_batch)
-        last = seen.groupBy(*FILE).agg(F.max("fetched_at").alias("seen"), F.max_by("days", "fetched_at").alias("old"))
-        newer = arrived.where("batch is not null").join(last, FILE, "left")
-        return newer.where("seen is null or fetched_at > seen").drop("seen")
+        arrived = arrived.where("batch is not null").withColumn("part", _part(F.col("batch")))
+        seen = self._files([r.part for r in arrived.select("part").distinct().collect()])
+        known = F.when(F.col("micro_batch") == micro_batch, F.col("before")).otherwise(F.struct("fetched_at", "days"))
+        newer = arrived.join(seen.select(*FILE, known.alias("before")), FILE, "left")
+        return newer.where("before.fetched_at is null or fetched_at > before.fetched_at")
+
+    def _files(self, parts: list[str]) -> DataFrame:
+        return read_folders(self.spark, f"{self.root}/files", _FILES, "part", parts)
 
     def add(self, raw: DataFrame, micro_batch: int) -> DataFrame:
         """Stores the rows of the batch's newer files; returns the city-days they change."""
-        newer = self._newer(raw, micro_batch).persist()
-        rows = self.parse(raw).where("time is not null").join(newer.drop("old"), [*FILE, "fetched_at"], "left_semi")
+        self._newer(raw, micro_batch).write.mode("overwrite").parquet(f"{self.root}/arrived/files")
+        newer = self.spark.read.parquet(f"{self.root}/arrived/files")
+        rows = self.parse(raw).where("time is not null").join(newer, [*FILE, "fetched_at"], "left_semi")
         rows = rows.withColumn("present", F.lit(True)).persist()
-        gone = newer.select(*FILE, "fetched_at", F.explode("old").alias("time")).join(rows, [*FILE, "time"], "left_anti")
+        gone = newer.select(*FILE, "fetched_at", F.explode("before.days").alias("time")).join(rows, [*FILE, "time"], "left_anti")
         changed = rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True)
-        changed = changed.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
-        writer = changed.repartition("time").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("time", "micro_batch").parquet(f"{self.root}/rows")
-        days = rows.groupBy(*FILE).agg(F.collect_set("time").alias("days"))
-        files = newer.drop("old").join(days, FILE, "left")
-        files.write.mode("overwrite").parquet(f"{self.root}/files/micro_batch={micro_batch}")
+        changed.write.mode("overwrite").parquet(f"{self.root}/arrived/rows")
         rows.unpersist()
-        newer.unpersist()
-        return self._rows().where(F.col("micro_batch") == micro_batch).select(*KEYS).distinct()
-
-    def _rows(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/rows", self.schema)
+        changed = self.spark.read.schema(self.schema).parquet(f"{self.root}/arrived/rows")
+        upsert_store(self.spark, f"{self.root}/rows", changed, self.schema, distinct_days(changed), keys=[*FILE, "time"])
+        self._remember(newer, changed, micro_batch)
+        return changed.select(*KEYS).distinct()
+
+    def _remember(self, newer: DataFrame, changed: DataFrame, micro_batch: int) -> None:
+        days = changed.where("present").groupBy(*FILE).agg(F.collect_set("time").alias("days"))
+        fresh = newer.join(days, FILE, "left").withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+        parts = [r.part for r in newer.select("part").distinct().collect()]
+        others = self._files(parts).join(newer, FILE, "left_anti")
+        write_by_day(others.unionByName(fresh.select(*_FILES.names)), f"{self.root}/files", by="part")
 
     def of(self, city_days: DataFrame, days: list) -> DataFrame:
         """The rows in force of ``city_days``; only the folders of ``days`` are read."""
-        rows = self._rows().where(F.col("time").isin(days)).join(city_days, KEYS, "left_semi")
-        newest = rows.groupBy(*FILE, "time").agg(F.max("fetched_at").alias("fetched_at"))
-        return rows.where("present").join(newest, [*FILE, "time", "fetched_at"], "left_semi").drop("present", "micro_batch")
+        rows = read_folders(self.spark, f"{self.root}/rows", self.schema, "time", days)
+        return rows.where("present").drop("present").join(city_days, KEYS, "left_semi")
 
 
 class CityDays:
@@ -129,7 +147,12 @@ class CityDays:
         upsert_store(self.spark, self.path, marked, self.schema, days=days)
 
 
+def distinct_days(rows: DataFrame) -> list:
+    """The calendar days of ``rows``, which are few."""
+    return [r.time for r in rows.select("time").distinct().collect()]
+
+
 def all_changed(parts: list[DataFrame]) -> tuple[DataFrame, list]:
-    """The city-days of all ``parts`` once, and their calendar days, which are few."""
+    """The city-days of all ``parts`` once, and their calendar days."""
     changed = reduce(DataFrame.unionByName, parts).distinct()
-    return changed, [r.time for r in changed.select("time").distinct().collect()]
+    return changed, distinct_days(changed)
