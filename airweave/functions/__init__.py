@@ -100,13 +100,31 @@ def json_kind(v: Column) -> Column:
     )
 
 
+# Stands before the text of a number that ``numbers_as_text`` has quoted.
+_NUMBER = "\uE000"
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text with every number quoted and marked, so that parsing keeps it as written.
+
+    Strings, and with them names, are matched first and stay as they are.
+    """
+    tokens = r'''("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'''
+    parted = F.replace(F.regexp_replace(body, tokens, "$1\x01$2\x01"), F.lit("\x01\x01"), F.lit(""))
+    return F.regexp_replace(parted, "\x01([^\x01]*)\x01", f'"{_NUMBER}$1"')
+
+
 def json_text(v: Column, written: Column) -> Column:
     """Text form of a JSON cell: number text, string content, compact JSON of a
     list or object; '' for null, NaN or a missing cell.
 
-    ``written`` is the cell read as text, since a variant drops the zeros of 5.0.
+    ``written`` is the cell's text in a body changed by ``numbers_as_text``, since
+    a variant tells 1.50 and 15e-1 no longer apart.
     """
-    return F.when(json_kind(v).isin("null", "nan"), F.lit("")).otherwise(F.coalesce(written, F.lit("")))
+    kind = json_kind(v)
+    nested = F.regexp_replace(written, f'"{_NUMBER}([^"]*)"', "$1")
+    text = F.when(kind == "nested", nested).when(kind == "number", F.ltrim(written, F.lit(_NUMBER))).otherwise(written)
+    return F.when(kind.isin("null", "nan"), F.lit("")).otherwise(F.coalesce(text, F.lit("")))
 
 
 def round3(x: Column) -> Column:

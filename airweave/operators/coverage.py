@@ -6,7 +6,7 @@ with tables computed from the stage outputs themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airweave.columns import COMBINED
@@ -66,17 +66,21 @@ def city_day_freshness(stored: DataFrame, pollution: DataFrame, weather: DataFra
 
 
 def days_of_files(raw: DataFrame) -> DataFrame:
-    """``city, day`` for every day a landed file is named for: the date of a
-    one-day file, or every date of a range file's span."""
+    """``city, day`` once for every day that some landed file is named for: the date
+    of a one-day file, or every date of a range file's span.
+
+    Each file adds one to the count of files at its first day and takes it away
+    after its last.  These changes are summed by city and day before they are
+    shuffled, and a day is covered where the running count is not zero.
+    """
     first, last = range_of_file("file_name")
     one = day_of_one_day_file("file_name")
-    files = raw.select("city", "file_name").distinct()
-    spans = files.select(
-        "city",
-        F.coalesce(one, first).alias("first"),
-        F.coalesce(one, last).alias("last"),
-    ).where(F.col("first").isNotNull() & (F.col("first") <= F.col("last")))
-    return spans.select("city", F.explode(F.sequence("first", "last")).alias("day")).distinct()
+    spans = raw.select("city", F.coalesce(one, first).alias("first"), F.coalesce(one, last).alias("last")).where("first <= last")
+    ends = F.explode(F.create_map("first", F.lit(1), F.date_add("last", 1), F.lit(-1))).alias("day", "change")
+    changes = spans.select("city", ends).groupBy("city", "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("city").orderBy("day")
+    stretches = changes.select("city", "day", F.sum("change").over(by_day).alias("files"), F.lead("day").over(by_day).alias("next"))
+    return stretches.where("files > 0").select("city", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"))
 
 
 def city_day_status(
@@ -144,19 +148,29 @@ def coverage_report(
     )
 
 
-def stage_row_counts(stages: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Rows per city at each named stage; ``stages`` maps a stage name to the
-    frame and its city column.  Each count is a map-side combined aggregation."""
-    parts = [
-        df.groupBy(F.col(city).alias("city_name")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("stage"), "city_name", "rows"
-        )
-        for name, (df, city) in stages.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stage_row_counts(pollution: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+    """``stage, city_name, rows``: how many rows each stage of the backfill has for a city.
+
+    ``pollution`` and ``weather`` hold the counts of each file and day, taken as the
+    files were parsed.  All stages follow from their sums by city and day, so no
+    body is parsed twice.
+    """
+    both = pollution.unionByName(weather.withColumnRenamed("rows", "weather_rows"), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    days = both.groupBy("city_name", "time").agg(*map(total, ("rows", "daytime", "weather_rows")))
+    listed = cities.select(F.col("slug").alias("city_name"), F.lit(True).alias("listed"))
+    dated = F.col("listed") & F.col("time").isNotNull()
+    has_pollution, has_weather = dated & (F.col("daytime") > 0), dated & (F.col("weather_rows") > 0)
+    counts = {
+        "readings": F.sum("rows"),
+        "daytime": F.sum("daytime"),
+        "pollution_daily": F.count_if(has_pollution),
+        "weather_rows": F.sum("weather_rows"),
+        "weather_daily": F.count_if(has_weather),
+        "combined": F.count_if(has_pollution & has_weather),
+    }
+    by_city = days.join(listed, "city_name", "left").groupBy("city_name").agg(*[n.alias(stage) for stage, n in counts.items()])
+    return by_city.unpivot("city_name", list(counts), "stage", "rows").where("rows > 0").select("stage", "city_name", "rows")
 
 
 def _versions_per_day(rows: DataFrame, feed: str) -> DataFrame:

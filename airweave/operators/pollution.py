@@ -127,6 +127,19 @@ def daytime_readings(raw: DataFrame) -> DataFrame:
     return daytime(pollution_readings(raw)).select(*cols)
 
 
+def readings_per_file_day(raw: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:
+    """``city_name, time, rows, daytime`` of the newest version of every pollution file, copies once.
+
+    ``time`` is the UTC date, null for readings without a usable time.  Readings are
+    counted where their file was parsed, so only counts are shuffled.
+    """
+    readings = readings_of_versions(raw).withColumn("time", F.to_date("timestamp"))
+    counts = readings.groupBy("landed", "city", "file_name", "fetched_at", "time").agg(
+        F.count("*").alias("rows"), F.count(F.when(F.hour("timestamp").between(*hours), 1)).alias("daytime")
+    )
+    return keep_newest(counts, latest_keys(raw), ["time"]).select(F.col("city").alias("city_name"), "time", "rows", "daytime")
+
+
 def summary_aggregates() -> list[Column]:
     """Means rounded at 3 decimals, the most common AQI (ties to the smallest)
     and the file's coordinates."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airweave.columns import METRICS, WEATHER_DAILY
-from airweave.functions import iso_date, json_number, json_text
+from airweave.functions import iso_date, json_number, json_text, numbers_as_text
 from airweave.operators.raw import keep_newest, latest_keys, usable_docs
 
 
@@ -30,7 +30,7 @@ def weather_cells_of_versions(raw: DataFrame, as_text: bool = False) -> DataFram
     daily = F.col("doc.daily")
     texts = METRICS if as_text else []
     lists = ", ".join(f"{m}: array<string>" for m in METRICS)
-    written = F.from_json("body", f"daily struct<{lists}>")["daily"]
+    written = F.from_json(numbers_as_text(F.col("body")), f"daily struct<{lists}>")["daily"]
     if as_text:
         docs = docs.select("*", F.inline(F.array(F.struct(written.alias("written")))))
     arrays = docs.select(
@@ -90,6 +90,16 @@ def weather_unzip(raw: DataFrame) -> DataFrame:
     return rows.select(F.col("city").alias("city_name"), "batch", "fetched_at", "pos", "time", *METRICS, "lat", "lon")
 
 
+def rows_per_file_day(raw: DataFrame) -> DataFrame:
+    """``city_name, time, rows`` of the newest version of every weather file, copies
+    once; ``time`` is null for entries without a date.  Only counts are shuffled."""
+    docs = usable_docs(raw, "weather").select(F.monotonically_increasing_id().alias("landed"), "city", "file_name", "fetched_at", "doc")
+    dates = F.explode(F.try_variant_get("doc.daily", "$.time", "array<variant>")).alias("t")
+    days = docs.select("landed", "city", "file_name", "fetched_at", dates).withColumn("time", iso_date(F.try_variant_get("t", "$", "string")))
+    counts = days.groupBy("landed", "city", "file_name", "fetched_at", "time").agg(F.count("*").alias("rows"))
+    return keep_newest(counts, latest_keys(raw), ["time"]).select(F.col("city").alias("city_name"), "time", "rows")
+
+
 def weather_text_view(raw: DataFrame) -> DataFrame:
     """The unzipped cells as text: numbers as written, string content, compact
     JSON of nested values, and '' for null, NaN, past-the-end or missing cells."""

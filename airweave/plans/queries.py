@@ -25,15 +25,16 @@ from airweave.operators import raw as R
 from airweave.operators import requests as RQ
 from airweave.operators import models as M
 from airweave.operators import regions
-from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day
-from airweave.operators.weather import newest_row_per_day
+from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day, readings_per_file_day
+from airweave.operators.weather import newest_row_per_day, rows_per_file_day
 from airweave.plans.backfill import run_backfill
 from airweave.plans.daily import replay_runs, run_daily
 from airweave.plans.inputs import Inputs
+from airweave.session import configure
 from airweave.sinks import export as X
-from airweave.sinks.store import read_store, staging_path, upsert_store, write_by_day
+from airweave.sinks.store import read_folders, read_store, staging_path, upsert_store, write_by_day
 from airweave.sources.feeds import request_urls
-from airweave.sources.tables import read_table
+from airweave.sources.tables import COMBINED_SCHEMA, read_table
 
 # Default parameters of the parameterised jobs.
 DAY = "2025-07-15"
@@ -282,16 +283,7 @@ def export_reconciliation(spark: SparkSession, root: str, index: str = X.SEARCH_
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return C.stage_row_counts(
-        {
-            "readings": (inp.pollution_readings, "city_name"),
-            "daytime": (inp.daytime_readings, "city_name"),
-            "pollution_daily": (inp.pollution_daily, "city_name"),
-            "weather_rows": (inp.weather_unzip, "city_name"),
-            "weather_daily": (inp.weather_daily, "city_name"),
-            "combined": (inp.combined, "city_name"),
-        }
-    )
+    return C.stage_row_counts(readings_per_file_day(inp.pollution_raw), rows_per_file_day(inp.weather_raw), inp.cities)
 
 
 def overlapping_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -312,13 +304,25 @@ def ordered_city_days(spark: SparkSession, root: str) -> DataFrame:
     return A.ordered_city_days(Inputs(spark, root).combined)
 
 
-def partition_preview(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
-    return C.partition_preview(Inputs(spark, root).combined, day)
+def _combined_day(spark: SparkSession, root: str, day: str, stores: str | None, city: str | None = None) -> DataFrame:
+    """The combined table for reading one day: that day's folder below ``stores``, or computed without one."""
+    if stores is None:
+        return Inputs(spark, root, city).combined
+    return read_folders(configure(spark), f"{stores}/combined", COMBINED_SCHEMA, "time", [day])
+
+
+def partition_preview(spark: SparkSession, root: str, day: str = DAY, stores: str | None = None) -> DataFrame:
+    """The first rows of one day; ``stores`` is where ``backfill_combined`` has written its tables."""
+    return C.partition_preview(_combined_day(spark, root, day, stores), day)
 
 
-def city_day_lookup(spark: SparkSession, root: str, city: str = CITY, day: str = DAY) -> DataFrame:
-    """One city-day of the combined table, computed from that city's files only."""
-    return C.city_day_lookup(Inputs(spark, root, city).combined, city, day)
+def city_day_lookup(spark: SparkSession, root: str, city: str = CITY, day: str = DAY, stores: str | None = None) -> DataFrame:
+    """One city-day of the combined table.
+
+    From the tables that ``backfill_combined`` has written below ``stores`` only the
+    day's folder is read.  Without them the row is computed from that city's files.
+    """
+    return C.city_day_lookup(_combined_day(spark, root, day, stores, city), city, day)
 
 
 def stored_vs_recomputed(spark: SparkSession, root: str) -> DataFrame:
