@@ -60,10 +60,12 @@ def mix_sources(
     by_source = F.col("source").eqNullSafe(F.col("name"))
     counts = sized.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     cells = stored(counts.join(targets, by_source).select("source_no", "size", "part", "n"), "mix-cells")
-    tilts = _solve(cells, targets, max_repeats)
-    copies = cells.join(tilts, "source_no").groupBy("source_no").applyInPandas(
-        lambda own: _round(own, max_repeats), "source_no long, size long, part long, n long, copies long"
+    sizes = stored(cells.groupBy("source_no", "size").agg(F.sum("n").alias("n")), "mix-counts")
+    tilts = _solve(sizes, targets, max_repeats)
+    copies = sizes.join(tilts, "source_no").groupBy("source_no").applyInPandas(
+        lambda own: _round(own, max_repeats), "source_no long, size long, documents long, copies long"
     )
+    copies = _dealt(cells, copies)
     cell = ["source_no", "size", "part"]
     nth = F.row_number().over(Window.partitionBy(*cell).orderBy("row_hash", "key"))
     return (
@@ -145,13 +147,22 @@ def _solve(cells: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     return state.select("source_no", "target", "tilt", "mean")
 
 
+def _dealt(cells: DataFrame, copies: DataFrame) -> DataFrame:
+    """The copies of each source and size dealt to its parts in proportion to their documents."""
+    upto = F.sum("n").over(Window.partitionBy("source_no", "size").orderBy("part"))
+    # Products of two counts can exceed a long.
+    share = lambda first: f"cast(copies as decimal(19)) * cast({first} as decimal(19)) div documents"
+    dealt = cells.withColumn("upto", upto).join(copies, ["source_no", "size"])
+    return dealt.select("source_no", "size", "part", "n", F.expr(f"{share('upto')} - {share('upto - n')}").alias("copies"))
+
+
 def _round(own: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
     """Whole copies for one source's counts per size, largest documents first.
 
     Each size takes the copies that bring the running total nearest to the
     rates' running total, so what one size misses the next ones make up for.
     """
-    own = own.sort_values(["size", "part"], ascending=[False, True], ignore_index=True)
+    own = own.sort_values("size", ascending=False, ignore_index=True)
     size, n, target = own["size"].to_numpy(float), own["n"].to_numpy(), float(own["target"].iloc[0])
     capped = target >= max_repeats * (size * n).sum() * (1 - 1e-12)
     tilt = own["tilt"].to_numpy() * size / own["mean"].to_numpy()
@@ -162,7 +173,7 @@ def _round(own: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
     for i, (s, most) in enumerate(zip(size, n * max_repeats, strict=True)):
         copies[i] = n[i] if s == 0 else min(most, max(0, round((wanted[i] - taken) / s)))
         taken += copies[i] * s
-    return own[["source_no", "size", "part", "n"]].assign(copies=copies)
+    return own[["source_no", "size"]].assign(documents=n, copies=copies)
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,10 +181,7 @@ def apply_mix(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str =
 
     Rows equal in key and text take the highest of their numbers of copies.
     """
-    copies = mix.groupBy(F.col("row_hash").alias("_row_hash")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    return (
-        docs.withColumn("_row_hash", F.xxhash64(key, text))
-        .join(copies, "_row_hash")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    copies = mix.groupBy("row_hash").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("row_hash"))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return rows.join(copies, "row_hash").select("row", times.alias("copy")).select("row.*")

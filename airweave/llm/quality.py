@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WIDTH = 5
@@ -22,7 +22,7 @@ FILTERS = 24
 CHUNK = 512
 STRIDE = 448
 TRAINING_ROWS = 4000
-TRAINING_CHUNKS = 32
+TRAINING_BYTES = 64 << 20
 EPOCHS = 12
 BATCH = 64
 CHUNKS_AT_ONCE = 512
@@ -124,30 +124,25 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS) -> Network:
-    """Learns from at most ``rows`` labelled documents, chosen by the hash of their key.
+def fit(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+    rows: int = TRAINING_ROWS, size: int = TRAINING_BYTES,
+) -> Network:
+    """Learns from the whole texts of at most ``rows`` labelled documents, chosen by the hash of their key.
 
-    Held-out keys, null labels and keys whose labels differ are left out.  Of a
-    very long document at most ``TRAINING_CHUNKS`` chunks, evenly spread, are
-    used, which bounds what the driver receives.
+    Held-out keys, null labels and keys whose labels differ are left out, and of rows
+    that share a key the one with the least text counts.  No further document is
+    taken once the texts have ``size`` bytes, which bounds what the driver receives.
     """
     known = labels.filter(~held_out(F.col(key)) & F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key"))
     known = known.agg(F.min(label).alias("_label"), F.max(label).alias("_other")).filter("_label = _other")
     known = known.orderBy(F.xxhash64("_key"), "_key").limit(rows)
-
-    @F.pandas_udf("binary")
-    def some_chunks(texts: pd.Series) -> pd.Series:
-        def spread(t: str | None) -> bytes:
-            all_rows = chunks((t or "").encode())
-            at = np.linspace(0, len(all_rows) - 1, min(len(all_rows), TRAINING_CHUNKS)).astype(int)
-            return all_rows[at].tobytes()
-
-        return texts.map(spread)
-
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(known), "_key")
-    sample = found.select("_key", F.col("_label").cast("int"), some_chunks("_text").alias("_chunks")).toPandas()
-    sample = sample.sort_values(["_key", "_chunks"], ignore_index=True)
-    return train([np.frombuffer(c, np.uint8).reshape(-1, CHUNK) for c in sample["_chunks"]], sample["_label"].to_numpy(float))
+    found = found.groupBy("_key").agg(F.min("_label").cast("int").alias("_label"), F.coalesce(F.min("_text"), F.lit("")).alias("_text"))
+    before = Window.orderBy(F.xxhash64("_key"), "_key").rowsBetween(Window.unboundedPreceding, -1)  # over ``rows`` rows at most
+    found = found.withColumn("_before", F.coalesce(F.sum(F.octet_length("_text")).over(before), F.lit(0)))
+    sample = found.filter(F.col("_before") < size).select("_key", "_label", "_text").toPandas().sort_values("_key")
+    return train([chunks(t.encode()) for t in sample["_text"]], sample["_label"].to_numpy(float))
 
 
 def quality_score(text: Column, net: Network) -> Column:

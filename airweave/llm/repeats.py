@@ -12,8 +12,9 @@ of windows is one row, with a hash of all the text it covers.
 - So is a run in which the anchor's gram stands twice, as it may repeat itself.
 - Any other run repeats nothing.
 
-Where an anchor has very many runs, their windows are compared one by one by
-hash, which Spark aggregates before it shuffles; no task gathers such an anchor.
+Where an anchor has very many runs, their windows are compared one by one by two
+independent hashes, which Spark aggregates before it shuffles; no task gathers such
+an anchor.
 """
 
 from __future__ import annotations
@@ -146,15 +147,15 @@ def _cut_out(what: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 for m in marks:
                     start, n = m["start"], m["windows"]
                     if not m["crowded"]:
-                        rows.append((m["anchor"], doc_id, start, n, part(start, start + n + what.window - 1)))
+                        rows.append((m["anchor"], 0, doc_id, start, n, part(start, start + n + what.window - 1)))
                         continue
                     units = what.units(text) if units is None else units
-                    at = np.arange(n)
-                    hashes = content_hashes(units[start : start + n + what.window - 1], at, at + what.window).view(np.int64)
-                    rows += [(h, doc_id, start + i, 1, None) for i, h in enumerate(hashes.tolist())]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            names = ["anchor", "doc_id", "start", "windows", "text"]
+                    at, own = np.arange(n), units[start : start + n + what.window - 1]
+                    pair = [content_hashes(u, at, at + what.window).view(np.int64).tolist() for u in (own, mixed(own + BASE))]
+                    rows += [(h, other, doc_id, start + i, 1, None) for i, (h, other) in enumerate(zip(*pair, strict=True))]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            names = ["anchor", "other", "doc_id", "start", "windows", "text"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     return cut
@@ -188,14 +189,14 @@ def repeated_spans(
         F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("marks")
     )
     cut = docs.join(marks.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "marks")
-    cut = stored(cut.mapInArrow(_cut_out(what), "anchor long, doc_id long, start long, windows int, text binary"), "compared-runs")
+    cut = stored(cut.mapInArrow(_cut_out(what), "anchor long, other long, doc_id long, start long, windows int, text binary"), "compared-runs")
     compared = (
-        cut.filter("text is not null").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(compare, SPANS)
+        cut.filter("text is not null").drop("other").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(compare, SPANS)
     )
     single = cut.filter("text is null").drop("text")
-    least = single.groupBy("anchor").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    least = single.groupBy("anchor", "other").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     is_later = F.col("first") < F.struct("doc_id", "start") if what.within else F.col("first.doc_id") < F.col("doc_id")
-    later = single.join(least, "anchor").filter(is_later)
+    later = single.join(least, ["anchor", "other"]).filter(is_later)
     whole = [
         rows.select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("windows") + what.window - 1).alias("to"))
         for rows in (marked.filter("copy"), later)
