@@ -23,7 +23,8 @@ from airweave.llm.tables import stored, table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; a null text is judged as an empty one."""
     net = fit(docs, table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality_score(F.col("text"), net)).filter("_score >= 0.5").select(*docs.columns)
+    scored = docs.select(F.struct(*docs.columns).alias("row"), quality_score(F.col("text"), net).alias("score"))
+    return scored.filter("score >= 0.5").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +44,18 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or drops documents so that sources reach their shares of all words."""
+    """Repeats or drops documents so that sources reach their shares of all words.
+
+    Null sources are one source; documents without words stay once.
+    """
     return apply_mix(docs, mix_sources(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of at most 2048 ids, with the documents that they hold."""
+    """Token sequences of at most 2048 ids, with the documents that they hold.
+
+    A null text gives only the id that ends a document; an empty table gives no rows.
+    """
     return packed_sequences(docs, tokenizer_path())
 
 
