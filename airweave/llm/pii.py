@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -68,17 +70,17 @@ class Tracked:
     """A rewritten text; character ``i`` stands for source characters ``starts[i]`` to ``ends[i]``."""
 
     text: str
-    starts: list[int]
-    ends: list[int]
+    starts: array[int]
+    ends: array[int]
 
     def rewrite(self, pattern: re.Pattern, write: Callable[[re.Match], str]) -> Tracked:
         """Every match replaced; all that is written for it stands for the whole match."""
-        text, starts, ends, last = [], [], [], 0
+        text, starts, ends, last = [], array("i"), array("i"), 0
         for m in pattern.finditer(self.text):
             new = write(m)
             text += self.text[last : m.start()], new
-            starts += self.starts[last : m.start()] + [self.starts[m.start()]] * len(new)
-            ends += self.ends[last : m.start()] + [self.ends[m.end() - 1]] * len(new)
+            starts += self.starts[last : m.start()] + self.starts[m.start() : m.start() + 1] * len(new)
+            ends += self.ends[last : m.start()] + self.ends[m.end() - 1 : m.end()] * len(new)
             last = m.end()
         text.append(self.text[last:])
         return Tracked("".join(text), starts + self.starts[last:], ends + self.ends[last:])
@@ -176,12 +178,15 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
         if (quick := _QUICK.get(pattern)) and not quick(now):
             continue
         if pattern.search(now):
-            tracked = tracked or Tracked(text, list(range(len(text))), list(range(1, len(text) + 1)))
+            tracked = tracked or Tracked(text, array("i", range(len(text))), array("i", range(1, len(text) + 1)))
             tracked = tracked.rewrite(pattern, write)
     if tracked is None:
         return []
     found = [(tracked.starts[a], tracked.ends[b - 1], kind) for a, b, kind in identifiers(tracked.text)]
-    return [s for s in found if not any(p[0] <= s[0] and s[1] <= p[1] and p[2] == s[2] for p in plain)]
+    # Plain ones of a kind don't overlap, so only the last that starts no later can hold one.
+    known = {kind: [p for p in plain if p[2] == kind] for kind in KINDS}
+    held = lambda s: (i := bisect_right(known[s[2]], s[0], key=lambda p: p[0])) and s[1] <= known[s[2]][i - 1][1]
+    return [s for s in found if not held(s)]
 
 
 def listed(spans: list[Span]) -> str:
