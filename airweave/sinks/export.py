@@ -11,8 +11,10 @@ bulk requests; no document passes through the driver.
 from __future__ import annotations
 
 import json
+import time
 import urllib.request
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,43 +98,61 @@ def bulk_body(docs: Iterable[tuple[str, str, str]]) -> bytes:
     return ("\n".join(lines) + "\n").encode("utf-8")
 
 
-def _sender(endpoint: str, batch_size: int, post: Callable[[str, bytes], dict]):
+# Statuses by which an index refuses a document only for the moment.
+BUSY = (429, 503)
+Document = tuple[str, str, str]
+
+
+def _refused(batch: list[Document], reply: dict) -> list[Document]:
+    """The documents of a batch to send again; fails on any that is refused for good."""
+    if not reply.get("errors"):
+        return []
+    results = [next(iter(item.values())) for item in reply.get("items", [])]
+    failed = [r for r in results if r.get("error") and r.get("status") not in BUSY]
+    if failed or len(results) != len(batch):
+        raise RuntimeError(f"bulk load rejected {len(failed)} documents")
+    return [doc for doc, r in zip(batch, results, strict=True) if r.get("error")]
+
+
+def _sender(endpoint: str, batch_size: int, post: Callable[[str, bytes], dict], attempts: int, pause_seconds: float):
     url = endpoint.rstrip("/") + "/_bulk"
 
+    def load(batch: list[Document]) -> None:
+        for attempt in range(attempts):
+            batch = _refused(batch, post(url, bulk_body(batch)))
+            if not batch:
+                return
+            if attempt < attempts - 1:
+                time.sleep(pause_seconds * 2**attempt)
+        raise RuntimeError(f"bulk load refused {len(batch)} documents {attempts} times")
+
     def send(rows) -> None:
-        batch = []
-        for row in rows:
-            batch.append((row["_index"], row["_id"], row["_source"]))
-            if len(batch) >= batch_size:
-                _check(post(url, bulk_body(batch)))
-                batch = []
-        if batch:
-            _check(post(url, bulk_body(batch)))
+        documents = ((row["_index"], row["_id"], row["_source"]) for row in rows)
+        while batch := list(islice(documents, batch_size)):
+            load(batch)
 
     return send
 
 
-def _check(reply: dict) -> None:
-    if reply.get("errors"):
-        failed = [i for i in reply.get("items", []) if next(iter(i.values())).get("error")]
-        raise RuntimeError(f"bulk load rejected {len(failed)} documents")
-
-
 def send_documents(
     docs: DataFrame,
     endpoint: str,
     batch_size: int = 500,
     post: Callable[[str, bytes], dict] = http_post,
     reachable: Callable[[str], None] = http_reachable,
+    attempts: int = 6,
+    pause_seconds: float = 1.0,
 ) -> None:
     """Bulk-loads ``docs`` into the index at ``endpoint``.
 
     The endpoint is checked first, so an unreachable index fails the job before
     any work; every task then posts its documents in batches of at most
-    ``batch_size`` and fails on any rejected document.
+    ``batch_size`` and fails on any rejected document.  Documents that a busy index
+    refuses for the moment are sent again, without the others of their batch, up to
+    ``attempts`` times in all; the pause doubles from ``pause_seconds`` on.
     """
     reachable(endpoint)
-    docs.select("_index", "_id", "_source").foreachPartition(_sender(endpoint, batch_size, post))
+    docs.select("_index", "_id", "_source").foreachPartition(_sender(endpoint, batch_size, post, attempts, pause_seconds))
 
 
 def sent(docs: DataFrame, send: Callable[[DataFrame], None] | None) -> DataFrame:

@@ -15,6 +15,7 @@ from airweave.plans import queries as q
 from airweave.plans import streams
 from airweave.plans.backfill import run_backfill
 from airweave.plans.inputs import Inputs
+from airweave.sinks import export
 from airweave.sinks.export import send_documents
 from airweave.sinks.store import write_by_day
 from airweave.sources.feeds import fetch_and_land
@@ -156,6 +157,25 @@ def test_documents_are_sent_in_bounded_batches(spark, tmp_path):
         send_documents(docs, "http://index", 10, post, unreachable)
 
 
+def test_a_busy_index_gets_only_refused_documents_again():
+    """The replies are made up: each document is refused as often as its id says."""
+    refusals, batches = {"a": 0, "b": 1, "c": 2}, []
+
+    def post(url: str, body: bytes) -> dict:
+        ids = [json.loads(line)["index"]["_id"] for line in body.decode().splitlines()[::2]]
+        batches.append(ids)
+        items = [{"index": {"status": 429, "error": "busy"} if refusals[i] else {"status": 200}} for i in ids]
+        refusals.update({i: max(0, refusals[i] - 1) for i in ids})
+        return {"errors": any("error" in x["index"] for x in items), "items": items}
+
+    documents = [{"_index": "i", "_id": i, "_source": "{}"} for i in "abc"]
+    export._sender("http://index", 2, post, attempts=3, pause_seconds=0)(documents)
+    assert batches == [["a", "b"], ["b"], ["c"], ["c"], ["c"]]
+    refusals["a"] = 9
+    with pytest.raises(RuntimeError, match="refused 1 documents 3 times"):
+        export._sender("http://index", 2, post, attempts=3, pause_seconds=0)(documents)
+
+
 def test_exports_send_what_they_return(spark, root):
     taken = []
     docs = q.export_day_documents(spark, root, DAY, lambda d: taken.extend(rows(d)))
