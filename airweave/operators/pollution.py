@@ -57,8 +57,9 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
         json_number(_field(coord, "$.lat")).alias("lat"),
         items.alias("items"),
     )
-    extra = [label_day(F.col("items"), label_hours).alias("label_day")] if label_hours else []
     keep = ["label_day"] if label_hours else []
+    if label_hours:  # once per list, before it is unnested
+        docs = docs.withColumn("label_day", label_day(F.col("items"), label_hours))
     exploded = docs.select(
         "landed",
         "city",
@@ -67,7 +68,7 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
         "fetched_at",
         "lon",
         "lat",
-        *extra,
+        *keep,
         F.posexplode("items").alias("pos", "e"),
     )
     e = F.col("e")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airweave.columns import COMPONENTS
@@ -77,18 +77,18 @@ def error_responses(raw: DataFrame, feed: str) -> DataFrame:
     ).dropDuplicates(_VERSION)
 
 
-def _newest_docs(raw: DataFrame, feed: str, statuses: list[str]) -> DataFrame:
-    docs = with_doc(raw, feed).where(F.col("status").isin(*statuses))
-    return keep_newest(docs, latest_keys(raw), [])
+def _newest(rows: DataFrame, raw: DataFrame, grain: list[str]) -> DataFrame:
+    """Small ``rows`` made of each parsed version: those of newest versions, copies once."""
+    return keep_newest(rows, latest_keys(raw), grain)
 
 
 def empty_payloads(pollution_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """Newest files that parse but give no stored row, with the reason.
 
     Whether a file has a daytime reading (or a dated row) is decided on its own
-    list with array functions, so no reading is unnested for this report.
+    list with array functions, so no reading is unnested for this report and only
+    files with a reason are shuffled.
     """
-    p = _newest_docs(pollution_raw, "pollution", ["no_data", "ok"])
     items = F.try_variant_get(F.col("doc.list"), "$", "array<variant>")
     dts = F.transform(items, lambda e: F.try_variant_get(e, "$.dt", "variant"))
     day_hour = F.exists(
@@ -98,7 +98,6 @@ def empty_payloads(pollution_raw: DataFrame, weather_raw: DataFrame) -> DataFram
         & F.hour(F.timestamp_seconds(F.try_variant_get(v, "$", "bigint"))).between(6, 23),
     )
     p_reason = F.when(F.col("status") == "no_data", F.lit("no_readings")).when(~F.coalesce(day_hour, F.lit(False)), F.lit("no_daytime"))
-    w = _newest_docs(weather_raw, "weather", ["no_data", "ok"])
     times = F.try_variant_get(F.col("doc.daily"), "$.time", "array<variant>")
     dated = F.exists(
         times,
@@ -106,25 +105,40 @@ def empty_payloads(pollution_raw: DataFrame, weather_raw: DataFrame) -> DataFram
         & F.call_function("try_to_date", F.try_variant_get(t, "$", "string"), F.lit("yyyy-MM-dd")).isNotNull(),
     )
     w_reason = F.when((F.col("status") == "no_data") | ~F.coalesce(dated, F.lit(False)), F.lit("no_dates"))
-    out_p = p.select(F.lit("pollution").alias("feed"), "city", "file_name", p_reason.alias("reason"))
-    out_w = w.select(F.lit("weather").alias("feed"), "city", "file_name", w_reason.alias("reason"))
-    return out_p.unionByName(out_w).where(F.col("reason").isNotNull())
+
+    def found(raw: DataFrame, feed: str, reason: Column) -> DataFrame:
+        docs = with_doc(raw, feed).where(F.col("status").isin("no_data", "ok"))
+        reasons = docs.select(F.lit(feed).alias("feed"), *_VERSION, reason.alias("reason")).where(F.col("reason").isNotNull())
+        return _newest(reasons, raw, []).select("feed", "city", "file_name", "reason")
+
+    return found(pollution_raw, "pollution", p_reason).unionByName(found(weather_raw, "weather", w_reason))
 
 
 def reading_defects(raw: DataFrame) -> DataFrame:
-    """Per newest ok pollution file, counts of malformed readings and cells."""
-    docs = _newest_docs(raw, "pollution", ["ok"])
-    items = F.try_variant_get(F.col("doc.list"), "$", "array<variant>")
-    coord = F.col("doc.coord")
-    files = docs.select(
-        "city", "file_name", (json_kind(coord) == "null").alias("no_coord"), F.posexplode(items).alias("pos", "e")
+    """Per newest ok pollution file, counts of malformed readings and cells.
+
+    All readings of a landed row are counted in the task that parsed it, so one
+    row of counts per landed file is shuffled.
+    """
+    docs = with_doc(raw, "pollution").where(F.col("status") == "ok")
+    docs = docs.select(
+        F.monotonically_increasing_id().alias("landed"),
+        *_VERSION,
+        (json_kind(F.col("doc.coord")) == "null").alias("no_coord"),
+        F.try_variant_get(F.col("doc.list"), "$", "array<variant>").alias("items"),
     )
-    e = F.col("e")
-    dt_v = F.try_variant_get(e, "$.dt", "variant")
-    dt = F.when(F.schema_of_variant(dt_v) == "BIGINT", F.try_variant_get(dt_v, "$", "bigint"))
-    aqi_v = F.try_variant_get(e, "$.main.aqi", "variant")
-    aqi = F.when(F.schema_of_variant(aqi_v) == "BIGINT", F.try_variant_get(aqi_v, "$", "bigint"))
-    comps = F.try_variant_get(e, "$.components", "map<string,variant>")
+
+    def integer(v: Column, path: str) -> Column:
+        value = F.try_variant_get(v, path, "variant")
+        return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+    # Readings whose dt already occurred earlier in the list.
+    dts = F.array_compact(F.transform("items", lambda e: integer(e, "$.dt")))
+    repeated = (F.size(dts) - F.size(F.array_distinct(dts))).cast("bigint")
+    docs = docs.withColumn("repeated_dt", repeated)  # once per list, before it is unnested
+    readings = docs.select("landed", *_VERSION, "no_coord", "repeated_dt", F.explode("items").alias("e"))
+    readings = readings.withColumn("components", F.try_variant_get("e", "$.components", "map<string,variant>"))
+    e, comps = F.col("e"), F.col("components")
     bad = F.lit(0)
     neg = F.lit(0)
     for c in COMPONENTS:
@@ -133,87 +147,58 @@ def reading_defects(raw: DataFrame) -> DataFrame:
         num = json_number(cell)
         bad = bad + F.when(F.coalesce(present, F.lit(False)) & num.isNull(), 1).otherwise(0)
         neg = neg + F.when(num < 0, 1).otherwise(0)
-    per_reading = files.select(
-        "city",
-        "file_name",
-        "no_coord",
-        "pos",
-        dt.alias("dt"),
-        F.when(dt.between(-9223372036, 9223372036), F.lit(True)).isNull().alias("bad_time"),
-        aqi.isNull().alias("null_aqi"),
-        bad.alias("bad_cells"),
-        neg.alias("negative_cells"),
-    )
-    return per_reading.groupBy("city", "file_name").agg(
+    in_range = F.coalesce(integer(e, "$.dt").between(-9223372036, 9223372036), F.lit(False))
+    counts = readings.groupBy("landed", *_VERSION).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(F.col("bad_time"), F.lit(1))).alias("bad_time"),
-        F.count(F.when(F.col("null_aqi"), F.lit(1))).alias("null_aqi"),
-        F.sum("bad_cells").cast("bigint").alias("bad_cells"),
-        F.sum("negative_cells").cast("bigint").alias("negative_cells"),
-        # Readings whose dt already occurred earlier in the list.
-        (F.count("dt") - F.count_distinct("dt")).alias("repeated_dt"),
+        F.count_if(~in_range).alias("bad_time"),
+        F.count_if(integer(e, "$.main.aqi").isNull()).alias("null_aqi"),
+        F.sum(bad).alias("bad_cells"),
+        F.sum(neg).alias("negative_cells"),
+        F.max("repeated_dt").alias("repeated_dt"),
         F.max("no_coord").alias("no_coord"),
     )
+    return _newest(counts, raw, []).drop("landed", "fetched_at")
 
 
 def _daily_entries(raw: DataFrame) -> DataFrame:
-    """Each key of ``daily`` other than time in every newest ok weather file."""
-    docs = _newest_docs(raw, "weather", ["ok"])
+    """Each key of ``daily`` in every ok version of a weather file, with its value."""
+    docs = with_doc(raw, "weather").where(F.col("status") == "ok")
     daily = F.try_variant_get(F.col("doc.daily"), "$", "map<string,variant>")
     times = F.try_variant_get(F.col("doc.daily"), "$.time", "array<variant>")
-    return (
-        docs.select("city", "file_name", F.size(times).alias("time_len"), F.explode(daily).alias("metric", "v"))
-        .where(F.col("metric") != "time")
-    )
+    landed = F.monotonically_increasing_id().alias("landed")
+    return docs.select(landed, *_VERSION, F.size(times).alias("time_len"), F.explode(daily).alias("metric", "v"))
 
 
 def weather_cell_types(raw: DataFrame) -> DataFrame:
     """JSON kinds of the cells of every daily key, over all newest ok files.
 
-    Each file's arrays are counted where the file was read; only one partial
-    count per key and task goes through the shuffle.
+    Each file's arrays are counted where the file was read, so one row of counts
+    per landed file and key is shuffled.  An ok file always has the key ``time``,
+    so the files with that key are all files.
     """
-    entries = _daily_entries(raw)
     arr = F.try_variant_get(F.col("v"), "$", "array<variant>")
-    cells = entries.select(
-        "city", "file_name", "metric", arr.isNull().alias("not_array"), F.posexplode_outer(arr).alias("pos", "cell")
+    keys = ["landed", *_VERSION, "metric"]
+    cells = _daily_entries(raw).select(*keys, arr.isNull().alias("not_array"), F.posexplode_outer(arr).alias("pos", "cell"))
+    kinds = {"numbers": "number", "texts": "text", "nulls": "null", "nans": "nan", "nested": "nested"}
+    is_cell, kind = F.col("pos").isNotNull(), json_kind(F.col("cell"))
+    per_file = cells.groupBy(*keys).agg(
+        *[F.count_if(is_cell & (kind == k)).alias(name) for name, k in kinds.items()], F.max("not_array").alias("not_array")
     )
-    kind = json_kind(F.col("cell"))
-    is_cell = ~F.col("not_array") & F.col("pos").isNotNull()
-
-    def n(k: str) -> F.Column:
-        return F.count(F.when(is_cell & (kind == k), F.lit(1)))
-
-    nulls = n("null")
-    per_metric = cells.groupBy("metric").agg(
-        n("number").alias("numbers"),
-        n("text").alias("texts"),
-        nulls.alias("nulls"),
-        n("nan").alias("nans"),
-        n("nested").alias("nested"),
-        F.count_distinct(F.when(F.col("not_array"), F.struct("city", "file_name"))).alias("not_array"),
-        F.count_distinct(F.struct("city", "file_name")).alias("files_with"),
-    )
-    ok_files = _newest_docs(raw, "weather", ["ok"]).select("city", "file_name").distinct().count()
-    return per_metric.select(
-        "metric",
-        "numbers",
-        "texts",
-        "nulls",
-        "nans",
-        "nested",
-        "not_array",
-        (F.lit(ok_files) - F.col("files_with")).alias("missing"),
+    per_metric = _newest(per_file, raw, ["metric"]).groupBy("metric").agg(
+        *[F.sum(name).alias(name) for name in kinds], F.count_if("not_array").alias("not_array"), F.count("*").alias("files")
     )
+    # One row per key is left, so a window over all of them stays small.
+    ok_files = F.max(F.when(F.col("metric") == "time", F.col("files"))).over(Window.partitionBy())
+    return per_metric.withColumn("missing", ok_files - F.col("files")).where(F.col("metric") != "time").drop("files")
 
 
 def ragged_weather_files(raw: DataFrame) -> DataFrame:
-    entries = _daily_entries(raw)
-    arr = F.try_variant_get(F.col("v"), "$", "array<variant>")
-    return (
-        entries.select("city", "file_name", "metric", F.col("time_len").cast("int").alias("time_len"), F.size(arr).cast("int").alias("metric_len"))
-        .where(arr.isNotNull() & (F.col("metric_len") != F.col("time_len")))
+    """Arrays of newest ok files that are longer or shorter than their file's dates; only these are shuffled."""
+    lengths = _daily_entries(raw).select(
+        *_VERSION, "metric", "time_len", F.size(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("metric_len")
     )
+    ragged = lengths.where((F.col("metric") != "time") & (F.col("metric_len") >= 0) & (F.col("metric_len") != F.col("time_len")))
+    return _newest(ragged, raw, ["metric"]).drop("fetched_at")
 
 
 def two_date_payloads(readings_newest_ok: DataFrame) -> DataFrame:
