@@ -83,25 +83,16 @@ def days_of_files(raw: DataFrame) -> DataFrame:
     return stretches.where("files > 0").select("city", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"))
 
 
-def city_day_status(
-    cities: DataFrame, first: str, last: str, combined: DataFrame, pollution_raw: DataFrame, weather_raw: DataFrame
-) -> DataFrame:
-    """Whether every listed city and day of ``[first, last]`` has a combined row
-    (``written``), only landed files that name the day (``empty``) or neither
-    (``missing``)."""
-    keys = ["city_name", "time"]
-    first_day, last_day = F.to_date(F.lit(first)), F.to_date(F.lit(last))
-    days = F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day)).otherwise(F.array()))
-    files = days_of_files(pollution_raw.select("city", "file_name").unionByName(weather_raw.select("city", "file_name")))
-    landed = files.select(F.col("city").alias("city_name"), F.col("day").alias("time"), F.lit(True).alias("landed"))
-    written = combined.select(*keys).distinct().withColumn("written", F.lit(True))
-    status = F.when(F.col("written"), "written").when(F.col("landed"), "empty").otherwise("missing")
-    return (
-        cities.select(F.col("slug").alias("city_name"), days.alias("time"))
-        .join(written, keys, "left")
-        .join(landed, keys, "left")
-        .select(*keys, status.alias("status"))
-    )
+def backfill_status(coverage: DataFrame) -> DataFrame:
+    """What the backfill made of every city-day of a :func:`coverage_report`.
+
+    ``written``: it has a combined row.  ``missing``: a feed has no file for the
+    day, so one must still be fetched.  ``empty``: both feeds have a file, but at
+    least one gave no row.
+    """
+    lacks_file = (F.col("pollution") == "missing") | (F.col("weather") == "missing")
+    status = F.when(F.col("combined") == "written", "written").when(lacks_file, "missing").otherwise("empty")
+    return coverage.select("city_name", "day", status.alias("status"))
 
 
 def coverage_report(
@@ -119,7 +110,8 @@ def coverage_report(
     with ``sequence``; every stage is left-joined on those keys.  A city-day has
     a combined row when both daily tables hold it.
     """
-    days = F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+    first_day, last_day = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    days = F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day)).otherwise(F.array()))
     expected = slugs.select(F.col("slug").alias("city_name"), days.alias("day"))
 
     def written(daily: DataFrame, flag: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airweave.operators.combine import combine
-from airweave.operators.coverage import city_day_status
+from airweave.operators.coverage import backfill_status, coverage_report
 from airweave.operators.quality import corrupt_payloads
 from airweave.plans.inputs import Inputs
 from airweave.sinks.store import read_store, write_by_day
@@ -23,8 +23,8 @@ def run_backfill(spark: SparkSession, root: str, stores: str, first: str, last:
     """Writes ``pollution``, ``weather``, ``combined`` and ``rejects`` below ``stores``.
 
     Returns ``city_name, time, status`` for every listed city and day of
-    ``[first, last]``: written, empty (a file landed but gave no combined row) or
-    missing (no file names the day).  The tables hold all days, also those outside
+    ``[first, last]``: written, empty (both feeds have a file, but one gave no row)
+    or missing (a feed has no file for the day).  The tables hold all days, also those outside
     the range.  Running it again over the same files writes the same tables.
     """
     inp = Inputs(spark, root)
@@ -36,5 +36,5 @@ def run_backfill(spark: SparkSession, root: str, stores: str, first: str, last:
         daily[feed] = read_store(spark, f"{stores}/{feed}", table.schema)
     combined = combine(daily["pollution"], daily["weather"])
     write_by_day(combined, f"{stores}/combined")
-    written = read_store(spark, f"{stores}/combined", combined.schema)
-    return city_day_status(inp.cities, first, last, written, inp.pollution_raw, inp.weather_raw)
+    coverage = coverage_report(inp.cities, first, last, daily["pollution"], daily["weather"], inp.pollution_raw, inp.weather_raw)
+    return backfill_status(coverage).withColumnRenamed("day", "time")

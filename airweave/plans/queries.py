@@ -24,7 +24,8 @@ from airweave.operators import quality as Q
 from airweave.operators import raw as R
 from airweave.operators import requests as RQ
 from airweave.operators import models as M
-from airweave.operators import regions
+from airweave.operators import release as RL
+from airweave.operators import episodes, regions, trends
 from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day, readings_per_file_day
 from airweave.operators.weather import newest_row_per_day, rows_per_file_day
 from airweave.plans.backfill import run_backfill
@@ -262,6 +263,26 @@ def coverage_report(spark: SparkSession, root: str, first: str = COVERAGE_FIRST,
     )
 
 
+def backfill_status(spark: SparkSession, root: str, first: str = COVERAGE_FIRST, last: str = COVERAGE_LAST) -> DataFrame:
+    """Whether the backfill wrote each listed city-day, found files that gave nothing, or lacks a file."""
+    return C.backfill_status(coverage_report(spark, root, first, last))
+
+
+def release_check(spark: SparkSession, root: str, stores: str | None = None) -> DataFrame:
+    """Every impossible value of the combined table.
+
+    City-days with one are written to ``quarantine`` below ``stores``, with the
+    reasons, and all others to ``released``.
+    """
+    stores = stores or staging_path(spark, "release")
+    RL.with_impossible_values(Inputs(spark, root).combined).write.mode("overwrite").parquet(f"{stores}/checked")
+    checked = spark.read.parquet(f"{stores}/checked")
+    held = F.size("impossible") > 0
+    checked.where(~held).drop("impossible").write.mode("overwrite").parquet(f"{stores}/released")
+    checked.where(held).write.mode("overwrite").parquet(f"{stores}/quarantine")
+    return RL.impossible_values(spark.read.parquet(f"{stores}/quarantine"))
+
+
 def weather_gap_days(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return C.weather_gap_days(inp.pollution_days, inp.weather_days)
@@ -471,6 +492,15 @@ def pollution_rose(spark: SparkSession, root: str) -> DataFrame:
     return regions.pollution_rose(Inputs(spark, root).combined)
 
 
+def weather_adjusted_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.weather_adjusted_trend(Inputs(spark, root).combined)
+
+
+def regional_episodes(spark: SparkSession, root: str, radius_km: float = 300.0) -> DataFrame:
+    inp = Inputs(spark, root)
+    return episodes.regional_episodes(inp.pollution_daily, inp.cities, radius_km)
+
+
 # Reports over the hourly series -------------------------------------------
 
 

@@ -59,7 +59,7 @@ def test_backfill_stores_rejects_and_reports(spark, root, tmp_path):
         ("full_town", DAY): "written",
         ("full_town", "2025-07-16"): "missing",
         ("hollow", DAY): "empty",
-        ("hollow", "2025-07-16"): "empty",
+        ("hollow", "2025-07-16"): "missing",  # only one feed has a file
         ("never", DAY): "missing",
         ("never", "2025-07-16"): "missing",
     }
