@@ -152,15 +152,23 @@ def summary_aggregates() -> list[Column]:
     ]
 
 
-def _newest_summaries(readings: DataFrame, by: list[str], values: list[Column], raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Summaries ``values`` of each landed row's readings, grouped ``by`` more
-    columns; newest versions of listed cities' files only, copies once.
+def _summaries(readings: DataFrame, by: list[str], values: list[Column]) -> DataFrame:
+    """Summaries ``values`` of each landed row's readings, grouped ``by`` more columns.
 
     All readings of a landed row are in one task, so the aggregation is complete
     before its shuffle: only summaries move.
     """
-    file = ["city", "file_name", "fetched_at"]
-    summaries = readings.groupBy("landed", *file, "batch", *by).agg(*values).drop("landed")
+    return readings.groupBy("landed", "city", "file_name", "fetched_at", "batch", *by).agg(*values).drop("landed")
+
+
+def day_summaries_of_versions(raw: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:
+    """One summary per landed file version and UTC date of its daytime readings, older versions and copies too."""
+    readings = daytime(readings_of_versions(raw), hours).withColumn("time", F.to_date("timestamp"))
+    return _summaries(readings, ["time"], summary_aggregates())
+
+
+def _newest_summaries(summaries: DataFrame, by: list[str], raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """The summaries of the newest versions of listed cities' files, copies once."""
     newest = keep_newest(summaries, latest_keys(raw), by).drop("file_name")
     listed = cities.select(F.col("slug").alias("city_name"), "population")
     return newest.withColumnRenamed("city", "city_name").join(listed, "city_name")
@@ -173,8 +181,7 @@ def file_day_groups(raw: DataFrame, cities: DataFrame, hours: tuple[int, int] =
     ``cities`` holds ``slug, population``.  Columns: ``city_name, batch,
     fetched_at, time``, the summary columns and ``population``.
     """
-    readings = daytime(readings_of_versions(raw), hours).withColumn("time", F.to_date("timestamp"))
-    return _newest_summaries(readings, ["time"], summary_aggregates(), raw, cities)
+    return _newest_summaries(day_summaries_of_versions(raw, hours), ["time"], raw, cities)
 
 
 def daytime_and_allday_means(raw: DataFrame, cities: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:
@@ -190,7 +197,8 @@ def daytime_and_allday_means(raw: DataFrame, cities: DataFrame, hours: tuple[int
         for c in COMPONENTS
         for mean in (round3(F.avg(F.when(by_day, F.col(c)))).alias(c), round3(F.avg(c)).alias(f"{c}_allday"))
     ]
-    groups = _newest_summaries(readings, ["time"], [*means, F.bool_or(by_day).alias("has_daytime")], raw, cities)
+    summaries = _summaries(readings, ["time"], [*means, F.bool_or(by_day).alias("has_daytime")])
+    groups = _newest_summaries(summaries, ["time"], raw, cities)
     names = [n for c in COMPONENTS for n in (c, f"{c}_allday")]
     return newest_group_per_day(groups.where("has_daytime")).select("city_name", "time", *names)
 
@@ -224,4 +232,4 @@ def payload_summaries(raw: DataFrame, cities: DataFrame) -> DataFrame:
     one_day = raw.where(F.col("file_name").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.json$"))
     readings = daytime(readings_of_versions(one_day, label_hours=DAILY_HOURS), DAILY_HOURS)
     values = [*summary_aggregates(), F.min("label_day").alias("time")]
-    return _newest_summaries(readings, [], values, one_day, cities).select(*POLLUTION_DAILY, "batch")
+    return _newest_summaries(_summaries(readings, [], values), [], one_day, cities).select(*POLLUTION_DAILY, "batch")

@@ -25,7 +25,7 @@ from airweave.operators import raw as R
 from airweave.operators import requests as RQ
 from airweave.operators import models as M
 from airweave.operators import release as RL
-from airweave.operators import episodes, regions, trends
+from airweave.operators import episodes, history, regions, trends
 from airweave.operators.pollution import daytime_and_allday_means, newest_group_per_day, readings_per_file_day
 from airweave.operators.weather import newest_row_per_day, rows_per_file_day
 from airweave.plans.backfill import run_backfill
@@ -64,6 +64,12 @@ def backfill_combined(
     return read_store(spark, f"{stores}/combined", Inputs(spark, root).combined.schema)
 
 
+def combined_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every row the combined table has held, with the period in which it did, to reproduce earlier reports."""
+    inp = Inputs(spark, root)
+    return history.combined_history(inp.pollution_raw, inp.weather_raw, inp.cities)
+
+
 def pollution_daily(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).pollution_daily
 
@@ -169,6 +175,21 @@ def export_tagged_documents(spark: SparkSession, root: str, send: Callable[[Data
     return X.sent(X.documents(Inputs(spark, root).combined, X.TAGGED_INDEX, tagged=True), send)
 
 
+def incremental_export(spark: SparkSession, root: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The documents to create, replace or delete so that the index shows today's combined table.
+
+    With ``send``, usually ``airweave.sinks.export.send_documents`` with its endpoint,
+    exactly these are sent; an index that can't be reached fails the job.
+    """
+    actions = X.export_actions(combined_history(spark, root), read_table(spark, root, "index_documents"))
+    if send:
+        path = staging_path(spark, "export-actions")
+        actions.write.parquet(path)
+        actions = spark.read.parquet(path)
+        send(actions)
+    return actions.select("_id", "action")
+
+
 # Requests -----------------------------------------------------------------
 
 

@@ -31,13 +31,15 @@ def document_id() -> Column:
     return F.concat(F.col("city_name"), F.lit(":"), iso_text("time"))
 
 
+def document_source(*more: Column) -> Column:
+    """A combined row, and the columns ``more``, as a document's JSON."""
+    return F.to_json(F.struct(*COMBINED, *more), {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"})
+
+
 def documents(combined: DataFrame, index: str = SEARCH_INDEX, tagged: bool = False) -> DataFrame:
     """One document per combined row; ``tagged`` adds ``city`` and ``date``."""
-    fields = [F.col(c) for c in COMBINED]
-    if tagged:
-        fields += [F.col("city_name").alias("city"), iso_text("time").alias("date")]
-    source = F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"})
-    return combined.select(F.lit(index).alias("_index"), document_id().alias("_id"), source.alias("_source"))
+    tags = [F.col("city_name").alias("city"), iso_text("time").alias("date")] if tagged else []
+    return combined.select(F.lit(index).alias("_index"), document_id().alias("_id"), document_source(*tags).alias("_source"))
 
 
 def day_documents(combined: DataFrame, slugs: DataFrame, day: str) -> DataFrame:
@@ -76,6 +78,24 @@ SELECT _id, 'orphaned', NULL, NULL, written_at FROM found ANTI JOIN expected USI
 """
 
 
+def export_actions(history: DataFrame, written: DataFrame, index: str = SEARCH_INDEX) -> DataFrame:
+    """What brings ``index`` up to date: one row per document to create, replace or delete.
+
+    ``history`` is the combined table through time.  A document of ``written`` shows
+    the row that was current at its ``written_at``, so it is replaced only if a later
+    row holds now.  Documents to delete have a null ``_source``.
+    """
+    wanted = history.where("valid_to is null").select(document_id().alias("_id"), "valid_from", document_source().alias("_source"))
+    held = written.where(F.col("index_name") == index).groupBy(F.col("doc_id").alias("_id")).agg(F.max("written_at").alias("written_at"))
+    action = (
+        F.when(F.col("written_at").isNull(), "create")
+        .when(F.col("valid_from").isNull(), "delete")
+        .when(F.col("written_at") < F.col("valid_from"), "replace")
+    )
+    both = wanted.join(held, "_id", "full").withColumn("action", action).where("action is not null")
+    return both.select(F.lit(index).alias("_index"), "_id", "_source", "action")
+
+
 def http_post(url: str, body: bytes, timeout: float = 30.0) -> dict:
     """POSTs an NDJSON bulk body and returns the decoded JSON reply."""
     req = urllib.request.Request(url, data=body, headers={"Content-Type": "application/x-ndjson"}, method="POST")
@@ -89,18 +109,23 @@ def http_reachable(url: str, timeout: float = 10.0) -> None:
         pass
 
 
-def bulk_body(docs: Iterable[tuple[str, str, str]]) -> bytes:
-    """NDJSON bulk body: an index action line and the source line per document."""
+Document = tuple[str, str, str | None]
+
+
+def bulk_body(docs: Iterable[Document]) -> bytes:
+    """NDJSON bulk body: an index action line and the source line per document, one
+    delete action line for a document without a source."""
     lines = []
     for index, doc_id, source in docs:
-        lines.append(json.dumps({"index": {"_index": index, "_id": doc_id}}))
-        lines.append(source)
+        action = "delete" if source is None else "index"
+        lines.append(json.dumps({action: {"_index": index, "_id": doc_id}}))
+        if source is not None:
+            lines.append(source)
     return ("\n".join(lines) + "\n").encode("utf-8")
 
 
 # Statuses by which an index refuses a document only for the moment.
 BUSY = (429, 503)
-Document = tuple[str, str, str]
 
 
 def _refused(batch: list[Document], reply: dict) -> list[Document]:
@@ -143,7 +168,7 @@ def send_documents(
     attempts: int = 6,
     pause_seconds: float = 1.0,
 ) -> None:
-    """Bulk-loads ``docs`` into the index at ``endpoint``.
+    """Bulk-loads ``docs`` into the index at ``endpoint``; those with a null ``_source`` are deleted there.
 
     The endpoint is checked first, so an unreachable index fails the job before
     any work; every task then posts its documents in batches of at most
