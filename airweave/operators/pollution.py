@@ -96,13 +96,14 @@ def readings_of_versions(raw: DataFrame, label_hours: tuple[int, int] | None = N
 
 
 def pollution_readings(raw: DataFrame) -> DataFrame:
-    """Readings of the newest version of every pollution file, copies once.
+    """Readings of the newest version of every pollution file, copies once."""
+    return reading_columns(keep_newest(readings_of_versions(raw), latest_keys(raw), ["pos"]))
 
-    Columns: ``city_name, batch, fetched_at, pos, lon, lat, dt, aqi``, the eight
-    components, ``timestamp`` and the ``components`` map of every key.
-    """
-    rows = keep_newest(readings_of_versions(raw), latest_keys(raw), ["pos"])
-    return rows.select(
+
+def reading_columns(readings: DataFrame) -> DataFrame:
+    """``city_name, batch, fetched_at, pos, lon, lat, dt, aqi``, the eight
+    components, ``timestamp`` and the ``components`` map of every key."""
+    return readings.select(
         F.col("city").alias("city_name"),
         "batch",
         "fetched_at",
@@ -123,9 +124,8 @@ def daytime(readings: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> Dat
     return readings.where(F.col("timestamp").isNotNull() & F.hour("timestamp").between(first, last))
 
 
-def daytime_readings(raw: DataFrame) -> DataFrame:
-    cols = ["city_name", "batch", "fetched_at", "pos", "timestamp", "aqi", *COMPONENTS]
-    return daytime(pollution_readings(raw)).select(*cols)
+def daytime_readings(readings: DataFrame) -> DataFrame:
+    return daytime(readings).select("city_name", "batch", "fetched_at", "pos", "timestamp", "aqi", *COMPONENTS)
 
 
 def readings_per_file_day(raw: DataFrame, hours: tuple[int, int] = BACKFILL_HOURS) -> DataFrame:

@@ -11,10 +11,11 @@ where it was read, and only the small key table of newest versions
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airweave.functions import batch_of, is_json_name
+from airweave.operators.cities import bounded_broadcast
 
 # Top-level fields read from each feed's body.  Values are kept as VARIANT, so a
 # field of an unexpected JSON type never invalidates the document.
@@ -104,6 +105,21 @@ def keep_newest(rows: DataFrame, latest: DataFrame, dedupe_on: list[str]) -> Dat
     return kept.dropDuplicates(["city", "file_name", "fetched_at", *dedupe_on])
 
 
+def newest_landed(raw: DataFrame) -> DataFrame:
+    """A raw table with every landed file once, in its newest version.
+
+    Replaced versions and copies are found from the key columns alone, and told by
+    their places in the table's Parquet files.  A bounded list of them goes to every
+    task, so bodies are neither shuffled nor parsed in vain; where more was replaced,
+    the landed rows are shuffled once, before they are parsed.
+    """
+    place = ["_file", "_row"]
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    newest_first = Window.partitionBy("city", "file_name").orderBy(F.desc("fetched_at"), *place)
+    replaced = placed.select(*place, F.row_number().over(newest_first).alias("nth")).where("nth > 1").select(*place)
+    return placed.join(bounded_broadcast(replaced), place, "left_anti").drop(*place)
+
+
 def triage(raw: DataFrame, feed: str) -> DataFrame:
     """Status of every distinct landed row of one feed.
 

@@ -84,10 +84,9 @@ def weather_rows_of_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def weather_unzip(raw: DataFrame) -> DataFrame:
-    """Typed rows of the newest version of every weather file, copies once."""
-    rows = keep_newest(weather_rows_of_versions(raw), latest_keys(raw), ["pos"])
-    return rows.select(F.col("city").alias("city_name"), "batch", "fetched_at", "pos", "time", *METRICS, "lat", "lon")
+def weather_unzip(newest: DataFrame) -> DataFrame:
+    """Typed rows of landed files that are there once, in their newest version."""
+    return weather_rows_of_versions(newest).select(F.col("city").alias("city_name"), "batch", "fetched_at", "pos", "time", *METRICS, "lat", "lon")
 
 
 def rows_per_file_day(raw: DataFrame) -> DataFrame:
@@ -100,11 +99,10 @@ def rows_per_file_day(raw: DataFrame) -> DataFrame:
     return keep_newest(counts, latest_keys(raw), ["time"]).select(F.col("city").alias("city_name"), "time", "rows")
 
 
-def weather_text_view(raw: DataFrame) -> DataFrame:
-    """The unzipped cells as text: numbers as written, string content, compact
+def weather_text_view(newest: DataFrame) -> DataFrame:
+    """The unzipped cells of the same files as text: numbers as written, string content, compact
     JSON of nested values, and '' for null, NaN, past-the-end or missing cells."""
-    cells = keep_newest(weather_cells_of_versions(raw, as_text=True), latest_keys(raw), ["pos"])
-    return cells.select(
+    return weather_cells_of_versions(newest, as_text=True).select(
         F.col("city").alias("city_name"),
         "batch",
         "pos",

@@ -12,6 +12,7 @@ from airweave.operators import combine as combine_ops
 from airweave.operators import hourly as hourly_ops
 from airweave.operators import pollution as pollution_ops
 from airweave.operators import weather as weather_ops
+from airweave.operators.raw import newest_landed
 from airweave.session import configure
 from airweave.sources.tables import raw_table, read_table
 
@@ -87,15 +88,16 @@ class Inputs:
 
     @cached_property
     def pollution_readings(self) -> DataFrame:
-        return pollution_ops.pollution_readings(self.pollution_raw)
+        """Every reading of the newest file versions."""
+        return pollution_ops.reading_columns(pollution_ops.readings_of_versions(newest_landed(self.pollution_raw)))
 
     @cached_property
     def weather_unzip(self) -> DataFrame:
-        return weather_ops.weather_unzip(self.weather_raw)
+        return weather_ops.weather_unzip(newest_landed(self.weather_raw))
 
     @cached_property
     def daytime_readings(self) -> DataFrame:
-        return pollution_ops.daytime_readings(self.pollution_raw)
+        return pollution_ops.daytime_readings(self.pollution_readings)
 
     @cached_property
     def hourly(self) -> DataFrame:

@@ -101,7 +101,7 @@ def weather_unzip(spark: SparkSession, root: str) -> DataFrame:
 def weather_text_view(spark: SparkSession, root: str) -> DataFrame:
     from airweave.operators.weather import weather_text_view as text_view
 
-    return text_view(Inputs(spark, root).weather_raw)
+    return text_view(R.newest_landed(Inputs(spark, root).weather_raw))
 
 
 def raw_file_triage(spark: SparkSession, root: str) -> DataFrame:
