@@ -22,9 +22,9 @@ BLOCK_ROWS = 1024
 Arrays = dict[str, np.ndarray]
 
 
-def packed(arrays: Arrays) -> bytes:
+def packed(arrays: Arrays, save: Callable[..., None] = np.savez) -> bytes:
     out = io.BytesIO()
-    np.savez(out, **arrays)
+    save(out, **arrays)
     return out.getvalue()
 
 
@@ -79,7 +79,7 @@ def search_shards(
         group = group.sort_values("id")
         columns = {c: np.array(group[c].tolist()) for c in names}
         columns["vector"] = columns["vector"].astype(float).reshape(len(group), -1)
-        return pd.DataFrame({"dims": group["dims"].iloc[:1], "queries": [packed(columns)]})
+        return pd.DataFrame({"dims": group["dims"].iloc[:1], "queries": [packed(columns, np.savez_compressed)]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,7 +90,8 @@ def search_shards(
 
     blocks = _dealt(queries, 1 + queries.count() // BLOCK_ROWS, "block").groupBy("dims", "block")
     asked = blocks.applyInPandas(block, "dims int, queries binary").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return asked.join(index, ["dims", "shard"]).select("index", "queries").mapInPandas(run, f"query_id long, vec_id long, score {score}")
+    # There is a copy of each block for every shard, far more than its estimated size: never to be broadcast.
+    return asked.join(index.hint("merge"), ["dims", "shard"]).select("index", "queries").mapInPandas(run, f"query_id long, vec_id long, score {score}")
 
 
 def best(found: DataFrame, k: int) -> DataFrame:

@@ -60,3 +60,11 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert largest_inner_products(none, F.lit(True)).collect() == []
     assert nearest_neighbours(none, F.lit(True)).collect() == []
+
+
+def test_query_blocks_are_not_broadcast(spark):
+    rows = vectors.usable(spark.createDataFrame(_rows(50), SCHEMA), "vec_id", "embedding")
+    shards = vectors.build_shards(rows, lambda ids, points: {"ids": ids})
+    found = vectors.search_shards(rows, shards, lambda index, block: iter([(0, index["ids"], index["ids"])]), "long")
+    assert found.count() > 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
