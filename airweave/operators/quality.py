@@ -122,7 +122,7 @@ def reading_defects(raw: DataFrame) -> DataFrame:
     """
     docs = with_doc(raw, "pollution").where(F.col("status") == "ok")
     docs = docs.select(
-        F.monotonically_increasing_id().alias("landed"),
+        "landed",
         *_VERSION,
         (json_kind(F.col("doc.coord")) == "null").alias("no_coord"),
         F.try_variant_get(F.col("doc.list"), "$", "array<variant>").alias("items"),
@@ -165,7 +165,7 @@ def _daily_entries(raw: DataFrame) -> DataFrame:
     docs = with_doc(raw, "weather").where(F.col("status") == "ok")
     daily = F.try_variant_get(F.col("doc.daily"), "$", "map<string,variant>")
     times = F.try_variant_get(F.col("doc.daily"), "$.time", "array<variant>")
-    landed = F.monotonically_increasing_id().alias("landed")
+    landed = F.col("landed")
     return docs.select(landed, *_VERSION, F.size(times).alias("time_len"), F.explode(daily).alias("metric", "v"))
 
 
