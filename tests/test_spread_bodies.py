@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from airweave.functions import json_number, number_from_text
-from airweave.operators.analytics import aqi_transitions
+from airweave.operators.analytics import aqi_transitions, yearly_change
 from airweave.operators.raw import BYTES_PER_TASK, spread
 
 DAILY = "city_name string, time date, aqi_mode long, pm2_5 double"
@@ -55,3 +55,10 @@ def test_transitions_compute_the_daily_table_once(spark):
     moves = aqi_transitions(_days(spark))
     assert [tuple(r) for r in moves.collect()] == [("a", 1, 2, 1)]
     assert "Join" not in _plan(moves)
+
+
+def test_yearly_changes_compute_the_daily_table_once(spark):
+    years = yearly_change(_days(spark))
+    assert sorted(tuple(r) for r in years.collect()) == [
+        ("a", 2023, 10.0, None, None), ("a", 2024, 30.0, 10.0, 20.0), ("b", 2022, 5.0, None, None), ("b", 2024, 7.0, None, None)]
+    assert "Join" not in _plan(years)
