@@ -44,6 +44,7 @@ def regional_excess_pm25(pollution_daily: DataFrame, cities: DataFrame, radius_k
     """
     located = cities.where("latitude is not null and longitude is not null").select(F.col("slug").alias("city_name"))
     levels = pollution_daily.where("pm2_5 is not null").select("city_name", "time", "pm2_5").join(located, "city_name", "left_semi")
+    levels = levels.checkpoint()  # read twice below
     background = (
         levels.withColumnRenamed("city_name", "near")
         .join(near_cities(cities, radius_km), "near")

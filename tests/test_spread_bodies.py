@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airweave.functions import json_number, number_from_text
 from airweave.operators.analytics import aqi_transitions, yearly_change
 from airweave.operators.raw import BYTES_PER_TASK, spread
+from airweave.operators.regions import regional_excess_pm25
 
 DAILY = "city_name string, time date, aqi_mode long, pm2_5 double"
 
@@ -62,3 +63,11 @@ def test_yearly_changes_compute_the_daily_table_once(spark):
     assert sorted(tuple(r) for r in years.collect()) == [
         ("a", 2023, 10.0, None, None), ("a", 2024, 30.0, 10.0, 20.0), ("b", 2022, 5.0, None, None), ("b", 2024, 7.0, None, None)]
     assert "Join" not in _plan(years)
+
+
+def test_regional_excess_computes_the_daily_table_once(spark, tmp_path):
+    _days(spark).write.parquet(f"{tmp_path}/daily")
+    cities = spark.createDataFrame([("a", 10.0, 10.0), ("b", 10.1, 10.0)], "slug string, latitude double, longitude double")
+    excess = regional_excess_pm25(spark.read.parquet(f"{tmp_path}/daily"), cities)
+    assert excess.count() == 5
+    assert "FileScan" not in _plan(excess)
