@@ -6,8 +6,10 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from airweave.columns import METRICS
 from airweave.functions import json_number, number_from_text
 from airweave.operators.analytics import aqi_transitions, yearly_change
+from airweave.operators.models import next_day_training_rows
 from airweave.operators.raw import BYTES_PER_TASK, spread
 from airweave.operators.regions import regional_excess_pm25
 
@@ -71,3 +73,11 @@ def test_regional_excess_computes_the_daily_table_once(spark, tmp_path):
     excess = regional_excess_pm25(spark.read.parquet(f"{tmp_path}/daily"), cities)
     assert excess.count() == 5
     assert "FileScan" not in _plan(excess)
+
+
+def test_forecast_rows_compute_the_combined_table_once(spark):
+    combined = _days(spark).select("*", *[F.lit(1.0).alias(m) for m in METRICS])
+    rows = next_day_training_rows(combined)
+    assert {(r.city_name, str(r.time)): r.target for r in rows.collect() if r.target is not None} == {
+        ("a", "2023-12-31"): 20.0, ("a", "2024-01-01"): 40.0}
+    assert "Join" not in _plan(rows)
