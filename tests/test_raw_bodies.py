@@ -6,9 +6,9 @@ import datetime as dt
 
 import pytest
 
-from airweave.operators.pollution import pollution_readings
+from airweave.operators.pollution import daytime, pollution_readings, readings_of_versions
 from airweave.operators.quality import weather_cell_types
-from airweave.operators.raw import triage
+from airweave.operators.raw import triage, with_doc
 from airweave.operators.weather import weather_text_view
 from airweave.session import configure
 
@@ -61,3 +61,30 @@ def test_weather_cells_as_text_and_by_kind(spark):
     assert {r["cloudcover_mean"] for r in rows} == {""}
     kinds = {r["metric"]: tuple(r)[1:] for r in weather_cell_types(raw).collect()}
     assert kinds == {"snowfall_sum": (3, 2, 1, 1, 2, 0, 0), "cloudcover_mean": (0, 0, 0, 0, 0, 1, 0)}
+
+
+def test_a_reading_is_unpacked_once(spark, tmp_path):
+    """The hour filter must not look up the time again, nor the triage unpack the list."""
+    raw = spark.createDataFrame([("c", "2025-01-01.json", 1, len(GOOD), GOOD)], "city string, file_name string, fetched_at long, n_bytes long, body string")
+    readings = daytime(readings_of_versions(raw)).select("timestamp", "pm2_5")
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array<variant>") + plan.count("ArrayType(VariantType") == 1
+    assert plan.count("$.dt") <= 2  # its kind and its value
+    assert readings.count() == 1
+
+
+@pytest.mark.parametrize(("items", "status"), [("[]", "no_data"), ("{}", "no_data"), ("7", "no_data"), ("null", "no_data"), ("[null]", "ok"), ("[[]]", "ok")])
+def test_a_list_with_any_element_has_data(spark, items, status):
+    body = f'{{"list":{items}}}'
+    raw = spark.createDataFrame([("c", "2025-01-01.json", 1, len(body), body)], "city string, file_name string, fetched_at long, n_bytes long, body string")
+    assert with_doc(raw, "pollution").first().status == status
+
+
+def test_fields_of_odd_readings(spark):
+    """Made-up readings: what can't be read in one of them leaves its other fields as they are."""
+    items = '[null,3,{"dt":1735732800,"main":5,"components":{"co":{"a":1},"no":"1.5","o3":Infinity,"no2":"Infinity","pm10":true}},{"dt":"1735732800","main":{"aqi":"2"},"components":4},{"dt":7,"main":{"aqi":2}}]'
+    body = f'{{"list":{items}}}'
+    raw = spark.createDataFrame([("c", "2025-01-01.json", 1, len(body), body)], "city string, file_name string, fetched_at long, n_bytes long, body string")
+    found = readings_of_versions(raw).orderBy("pos").select("dt", "aqi", "co", "no", "o3", "no2", "pm10").collect()
+    none = (None,) * 7
+    assert [tuple(r) for r in found] == [none, none, (1735732800, None, None, 1.5, float("inf"), None, None), none, (7, 2, *none[2:])]
