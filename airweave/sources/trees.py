@@ -30,7 +30,7 @@ Connect = Callable[[str], tuple[FileSystem, str]]
 
 ENTRIES = "path string, is_folder boolean, size long, modified timestamp"
 BYTES_PER_TASK = 128 << 20
-BYTES_PER_BATCH = 32 << 20
+BYTES_PER_BATCH = 8 << 20
 
 
 def files_below(spark: SparkSession, root: str, connect: Connect = FileSystem.from_uri) -> DataFrame:

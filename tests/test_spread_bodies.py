@@ -12,6 +12,7 @@ from airweave.operators.analytics import aqi_transitions, yearly_change
 from airweave.operators.models import next_day_training_rows
 from airweave.operators.raw import BYTES_PER_TASK, spread
 from airweave.operators.regions import regional_excess_pm25
+from airweave.session import configure
 
 DAILY = "city_name string, time date, aqi_mode long, pm2_5 double"
 
@@ -81,3 +82,11 @@ def test_forecast_rows_compute_the_combined_table_once(spark):
     assert {(r.city_name, str(r.time)): r.target for r in rows.collect() if r.target is not None} == {
         ("a", "2023-12-31"): 20.0, ("a", "2024-01-01"): 40.0}
     assert "Join" not in _plan(rows)
+
+
+def test_python_gets_few_large_bodies_at_once(spark):
+    """40 made-up bodies of a megabyte in one task."""
+    rows = configure(spark).range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
+    counts = rows.mapInPandas(lambda batches: (b.agg({"body": "count"}).to_frame("n") for b in batches), "n long")
+    held = [r.n for r in counts.collect()]
+    assert sum(held) == 40 and max(held) <= 10
