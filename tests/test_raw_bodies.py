@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from airweave.operators.pollution import daytime, pollution_readings, readings_of_versions
+from airweave.operators.pollution import daytime, pollution_daily, pollution_readings, readings_of_versions
 from airweave.operators.quality import weather_cell_types
 from airweave.operators.raw import triage, with_doc
 from airweave.operators.weather import weather_text_view
@@ -88,3 +88,10 @@ def test_fields_of_odd_readings(spark):
     found = readings_of_versions(raw).orderBy("pos").select("dt", "aqi", "co", "no", "o3", "no2", "pm10").collect()
     none = (None,) * 7
     assert [tuple(r) for r in found] == [none, none, (1735732800, None, None, 1.5, float("inf"), None, None), none, (7, 2, *none[2:])]
+
+
+def test_a_daily_report_summarises_only_its_columns(spark):
+    raw = spark.createDataFrame([("c", "2025-01-01.json", 1, len(GOOD), GOOD)], "city string, file_name string, fetched_at long, n_bytes long, body string")
+    cities = spark.createDataFrame([("c", 5)], "slug string, population long")
+    plan = pollution_daily(raw, cities).select("city_name", "time", "pm2_5")._jdf.queryExecution().optimizedPlan().toString()
+    assert "avg(pm2_5" in plan and "avg(nh3" not in plan
