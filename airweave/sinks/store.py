@@ -26,10 +26,11 @@ def merge_city_days(stored: DataFrame, fresh: DataFrame, keys: list[str] = KEYS)
 
     Stored rows are kept exactly as they are, repeats, NaN and nulls included.
     A stored city-day with several rows is replaced as a whole.  Merging the
-    same fresh rows twice gives the same result as once.
+    same fresh rows twice gives the same result as once.  Both sides are shuffled, as
+    keys compress so well that Spark would send millions of them to every task.
     """
     columns = stored.columns
-    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti").select(*columns)
+    kept = stored.join(fresh.select(*keys).distinct().hint("merge"), keys, "left_anti").select(*columns)
     return kept.unionByName(fresh.select(*columns))
 
 

@@ -46,6 +46,16 @@ def _part(batch: Column) -> Column:
     return F.regexp_replace(F.substring(batch, 1, len("full_2025-01-01")), "[^0-9A-Za-z_-]", "_")
 
 
+def matched(rows: DataFrame, others: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A join that shuffles both sides, however small ``others`` seems.
+
+    Cities, files and days repeat so much that millions of them compress to a few
+    megabytes.  Spark would take them for small, gather them in the driver and send
+    them to every task.
+    """
+    return rows.join(others.hint("merge"), on, how)
+
+
 def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed raw rows from Parquet files arriving under ``path``."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
@@ -94,7 +104,7 @@ class FileRows:
         arrived = arrived.where("batch is not null").withColumn("part", _part(F.col("batch")))
         seen = self._files([r.part for r in arrived.select("part").distinct().collect()])
         known = F.when(F.col("micro_batch") == micro_batch, F.col("before")).otherwise(F.struct("fetched_at", "days"))
-        newer = arrived.join(seen.select(*FILE, known.alias("before")), FILE, "left")
+        newer = matched(arrived, seen.select(*FILE, known.alias("before")), FILE, "left")
         return newer.where("before.fetched_at is null or fetched_at > before.fetched_at")
 
     def _files(self, parts: list[str]) -> DataFrame:
@@ -104,9 +114,10 @@ class FileRows:
         """Stores the rows of the batch's newer files; returns the city-days they change."""
         self._newer(raw, micro_batch).write.mode("overwrite").parquet(f"{self.root}/arrived/files")
         newer = self.spark.read.parquet(f"{self.root}/arrived/files")
-        rows = self.parse(raw).where("time is not null").join(newer, [*FILE, "fetched_at"], "left_semi")
+        rows = matched(self.parse(raw).where("time is not null"), newer, [*FILE, "fetched_at"], "left_semi")
         rows = rows.withColumn("present", F.lit(True)).persist()
-        gone = newer.select(*FILE, "fetched_at", F.explode("before.days").alias("time")).join(rows, [*FILE, "time"], "left_anti")
+        before = newer.select(*FILE, "fetched_at", F.explode("before.days").alias("time"))
+        gone = matched(before, rows.select(*FILE, "time").distinct(), [*FILE, "time"], "left_anti")
         changed = rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True)
         changed.write.mode("overwrite").parquet(f"{self.root}/arrived/rows")
         rows.unpersist()
@@ -117,15 +128,15 @@ class FileRows:
 
     def _remember(self, newer: DataFrame, changed: DataFrame, micro_batch: int) -> None:
         days = changed.where("present").groupBy(*FILE).agg(F.collect_set("time").alias("days"))
-        fresh = newer.join(days, FILE, "left").withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+        fresh = matched(newer, days, FILE, "left").withColumn("micro_batch", F.lit(micro_batch).cast("long"))
         parts = [r.part for r in newer.select("part").distinct().collect()]
-        others = self._files(parts).join(newer, FILE, "left_anti")
+        others = matched(self._files(parts), newer, FILE, "left_anti")
         write_by_day(others.unionByName(fresh.select(*_FILES.names)), f"{self.root}/files", by="part")
 
     def of(self, city_days: DataFrame, days: list) -> DataFrame:
         """The rows in force of ``city_days``; only the folders of ``days`` are read."""
         rows = read_folders(self.spark, f"{self.root}/rows", self.schema, "time", days)
-        return rows.where("present").drop("present").join(city_days, KEYS, "left_semi")
+        return matched(rows.where("present").drop("present"), city_days, KEYS, "left_semi")
 
 
 class CityDays:
@@ -143,7 +154,7 @@ class CityDays:
         return read_or_empty(self.spark, self.path, self.schema).where("present").select(*self.columns)
 
     def replace(self, city_days: DataFrame, rows: DataFrame, days: list) -> None:
-        marked = city_days.join(rows.withColumn("present", F.lit(True)), KEYS, "left").na.fill(False, ["present"])
+        marked = matched(city_days, rows.withColumn("present", F.lit(True)), KEYS, "left").na.fill(False, ["present"])
         upsert_store(self.spark, self.path, marked, self.schema, days=days)
 
 
