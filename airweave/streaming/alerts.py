@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airweave.columns import RAW
 from airweave.operators.hourly import distinct_hourly_readings
-from airweave.operators.pollution import pollution_readings
+from airweave.operators.pollution import newest_readings
 from airweave.streaming.state import CityDays, FileRows, all_changed
 
 ALERT_COLUMNS = ["city_name", "timestamp", "aqi", "pm2_5", "batch", "fetched_at"]
@@ -36,7 +36,7 @@ def _by_day(rows: DataFrame) -> DataFrame:
 class PoorAirAlerts:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark, root = spark, state_root.rstrip("/")
-        self.readings = FileRows(spark, f"{root}/readings", lambda raw: _by_day(pollution_readings(raw).drop("components")))
+        self.readings = FileRows(spark, f"{root}/readings", lambda raw: _by_day(newest_readings(raw)))
         self.table = CityDays(spark, f"{root}/alerts", self._decide(spark.createDataFrame([], self.readings.schema)).schema)
 
     @staticmethod

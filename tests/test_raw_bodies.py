@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from airweave.operators.pollution import daytime, pollution_daily, pollution_readings, readings_of_versions
+from airweave.operators.pollution import _PLAIN_DOC, daytime, pollution_daily, pollution_readings, readings_of_versions, typed_readings
 from airweave.operators.quality import weather_cell_types
-from airweave.operators.raw import triage, with_doc
+from airweave.operators.raw import fits, parse_plain_body, triage, with_doc
 from airweave.operators.weather import weather_text_view
 from airweave.session import configure
 
@@ -95,3 +96,30 @@ def test_a_daily_report_summarises_only_its_columns(spark):
     cities = spark.createDataFrame([("c", 5)], "slug string, population long")
     plan = pollution_daily(raw, cities).select("city_name", "time", "pm2_5")._jdf.queryExecution().optimizedPlan().toString()
     assert "avg(pm2_5" in plan and "avg(nh3" not in plan
+
+
+def test_readings_without_the_map_are_the_same(spark):
+    """Made-up bodies: of the documented shape, with odd values, of other shapes, and not one JSON object."""
+    reading = '{"dt":1735732800,"main":{"aqi":2},"components":{"co":1.50,"no":"2.5","no2":1e-7,"o3":NaN,"nh3":null,"pm10":true,"so2":{"a":1}}}'
+    lists = [
+        reading,
+        f'{{"dt":"7","main":null}},{reading},null',
+        f'{{"dt":7,"dt":"8","main":{{"aqi":2.0}}}},{{"dt":8.5,"components":{{"co":"5d","no":" 7 ","no2":""}}}},{{"dt":99999999999999999999}}',
+        f'3,{{"dt":7,"main":5,"components":4}},[],{reading}',
+        '{"dt":7,"components":{"co":Infinity,"no":"Infinity","o3":-INF,"no2":"-INF"}}',
+    ]
+    bodies = [f'{{"coord":{{"lon":"1.5","lat":2}},"list":[{x}]}}' for x in lists]
+    bodies += [f'{{"coord":[1,2],"list":[{reading}]}}', f"{bodies[0]} x", f"{bodies[0]},{{}}", f"[{bodies[0]}]"]
+    rows = [(f"c{i}", "2025-01-01.json", 1, len(b), b) for i, b in enumerate(bodies)]
+    raw = configure(spark).createDataFrame(rows, "city string, file_name string, fetched_at long, n_bytes long, body string")
+    full = readings_of_versions(raw).drop("components", "landed")
+    typed = typed_readings(raw).select(*full.columns)
+    found, expected = (sorted(map(str, df.collect())) for df in (typed, full))
+    assert found == expected and len(found) == 13
+
+
+def test_summaries_read_quoted_numbers_without_unpacking_the_body(spark):
+    """Most bodies hold a quoted number or a null, which must not send them the slow way."""
+    body = '{"coord":{"lon":1,"lat":"2"},"list":[{"dt":"7","main":null,"components":{"co":"1.5","no":2}}]}'
+    read = spark.createDataFrame([(body,), (f"{body},",), ('{"list":[5]}',)], "body string").select(parse_plain_body(F.col("body"), _PLAIN_DOC).alias("read"))
+    assert [r[0] for r in read.select(fits(F.col("read"))).collect()] == [True, False, False]
