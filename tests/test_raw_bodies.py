@@ -107,6 +107,7 @@ def test_readings_without_the_map_are_the_same(spark):
         f'{{"dt":7,"dt":"8","main":{{"aqi":2.0}}}},{{"dt":8.5,"components":{{"co":"5d","no":" 7 ","no2":""}}}},{{"dt":99999999999999999999}}',
         f'3,{{"dt":7,"main":5,"components":4}},[],{reading}',
         '{"dt":7,"components":{"co":Infinity,"no":"Infinity","o3":-INF,"no2":"-INF"}}',
+        '{"dt":7,"components":{"co":1e400,"no":-1e400,"no2":0.1234567890123456789,"o3":12345678901234567890123}}',
     ]
     bodies = [f'{{"coord":{{"lon":"1.5","lat":2}},"list":[{x}]}}' for x in lists]
     bodies += [f'{{"coord":[1,2],"list":[{reading}]}}', f"{bodies[0]} x", f"{bodies[0]},{{}}", f"[{bodies[0]}]"]
@@ -115,7 +116,7 @@ def test_readings_without_the_map_are_the_same(spark):
     full = readings_of_versions(raw).drop("components", "landed")
     typed = typed_readings(raw).select(*full.columns)
     found, expected = (sorted(map(str, df.collect())) for df in (typed, full))
-    assert found == expected and len(found) == 13
+    assert found == expected and len(found) == 14
 
 
 def test_summaries_read_quoted_numbers_without_unpacking_the_body(spark):
