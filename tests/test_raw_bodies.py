@@ -11,7 +11,9 @@ from airweave.operators.pollution import _PLAIN_DOC, daytime, pollution_daily, p
 from airweave.operators.quality import weather_cell_types
 from airweave.operators.raw import fits, parse_plain_body, triage, with_doc
 from airweave.operators.weather import weather_text_view
+from airweave.plans import queries as q
 from airweave.session import configure
+from tests.landed import landed, pollution_body, write_tables
 
 RAW = "city string, file_name string, fetched_at timestamp, n_bytes long, body string"
 GOOD = '{"list":[{"main":{"aqi":1},"components":{"co":1.5},"dt":1735732800}]}'
@@ -98,6 +100,27 @@ def test_a_daily_report_summarises_only_its_columns(spark):
     assert "avg(pm2_5" in plan and "avg(nh3" not in plan
 
 
+def test_a_daily_report_reads_only_its_values_from_the_bodies(spark, tmp_path):
+    root = write_tables(spark, f"{tmp_path}/tables", ["alpha"], [landed("pollution", "alpha", "2025-01-01.json", pollution_body("2025-01-01"))])
+    week = q.rolling_pm25_7day(spark, root)
+    plan = week._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(pm2_5," in plan and "StructField(nh3," not in plan and "StructField(lon," not in plan
+    assert [tuple(r) for r in week.collect()] == [("alpha", dt.date(2025, 1, 1), 10.0, 1)]
+
+
+@pytest.mark.parametrize("values", [["pm2_5"], ["aqi"], ["lat", "nh3"], []])
+def test_readings_with_few_values_are_the_same(spark, values):
+    """Made-up bodies: of the documented shape, with odd values, of another shape, and not one JSON object."""
+    reading = '{"dt":1735732800,"main":{"aqi":2},"components":{"pm2_5":"1.50","nh3":NaN}}'
+    lists = [reading, f'{reading},{{"dt":"7","main":{{"aqi":"2"}},"components":{{"pm2_5":Infinity}}}}', f'3,{{"dt":7,"main":5,"components":4}},{reading}']
+    bodies = [f'{{"coord":{{"lon":"1.5","lat":2}},"list":[{x}]}}' for x in lists]
+    raw = _landed(spark, *bodies, f'{{"coord":[1,2],"list":[{reading}]}}', f"{bodies[0]} x")
+    few = typed_readings(raw, values=values)
+    assert set(few.columns) & {"pm2_5", "aqi", "lat", "nh3", "co"} == set(values)
+    found, expected = (sorted(map(str, df.collect())) for df in (few, typed_readings(raw).select(*few.columns)))
+    assert found == expected and len(found) == 7
+
+
 def test_readings_without_the_map_are_the_same(spark):
     """Made-up bodies: of the documented shape, with odd values, of other shapes, and not one JSON object."""
     reading = '{"dt":1735732800,"main":{"aqi":2},"components":{"co":1.50,"no":"2.5","no2":1e-7,"o3":NaN,"nh3":null,"pm10":true,"so2":{"a":1}}}'
