poor_air_alerts_stream: compute the readings of new files once

Symptom: A micro-batch of the alert stream read each new hourly reading about eight times, though every reading is stored once.
Evidence: Over 0.01 GB of tables it read 1,862,268 rows to give 13,818; nearly all were readings written to a second table and read again for their days, keys and city-days.
Fix: New readings wait on the executors' disks until they are stored. Their files and days are worked out once, one row each, and serve every later step. The catch-up of the combined table shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2335 -> 2166 s, shuffle 5.74 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.64 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 606 -> 369 MB; at 6 GB of input CPU 7929 -> 8067 s, shuffle 35.34 -> 35.47 GB, spill 0.13 -> 0.00 GB, read 49.95 -> 34.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2076 -> 2318 s, shuffle 5.74 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 6.64 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 606 -> 369 MB.

@@ -51,6 +51,7 @@ class PoorAirAlerts:
         raw = batch.where(F.col("feed") == "pollution").select(*RAW)
         changed, days = all_changed([self.readings.add(raw, micro_batch)])
         self.table.replace(changed, self._decide(self.readings.of(changed, days)), days)
+        changed.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

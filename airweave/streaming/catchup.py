@@ -49,6 +49,7 @@ class CombinedCatchUp:
         self.table.replace(changed, self._combine(self.pollution.of(changed, days), self.weather.of(changed, days)), days)
         rejects = corrupt_payloads(p_raw, "pollution").unionByName(corrupt_payloads(w_raw, "weather"))
         rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/micro_batch={micro_batch}")
+        changed.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Starts the stream; with ``available_now`` it stops once caught up."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,14 @@ def matched(rows: DataFrame, others: DataFrame, on: list[str], how: str) -> Data
     return rows.join(others.hint("merge"), on, how)
 
 
+def kept(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once for all their uses, until ``unpersist``.
+
+    They wait on the executors' disks, so that joins and sorts have the memory.
+    """
+    return rows.persist(StorageLevel.DISK_ONLY)
+
+
 def landed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed raw rows from Parquet files arriving under ``path``."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
@@ -96,12 +105,8 @@ class FileRows:
         empty = spark.createDataFrame([], LANDED_SCHEMA).select(*RAW)
         self.schema = T.StructType([*parse(empty).schema.fields, T.StructField("present", T.BooleanType())])
 
-    def _newer(self, raw: DataFrame, micro_batch: int) -> DataFrame:
-        """The batch's files that are newer than any version before it, with that version as ``before``."""
-        arrived = raw.groupBy(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).agg(
-            F.max("fetched_at").alias("fetched_at")
-        )
-        arrived = arrived.where("batch is not null").withColumn("part", _part(F.col("batch")))
+    def _newer(self, arrived: DataFrame, micro_batch: int) -> DataFrame:
+        """The ``arrived`` files that are newer than any version before them, with that version as ``before``."""
         seen = self._files([r.part for r in arrived.select("part").distinct().collect()])
         known = F.when(F.col("micro_batch") == micro_batch, F.col("before")).otherwise(F.struct("fetched_at", "days"))
         newer = matched(arrived, seen.select(*FILE, known.alias("before")), FILE, "left")
@@ -111,23 +116,31 @@ class FileRows:
         return read_folders(self.spark, f"{self.root}/files", _FILES, "part", parts)
 
     def add(self, raw: DataFrame, micro_batch: int) -> DataFrame:
-        """Stores the rows of the batch's newer files; returns the city-days they change."""
-        self._newer(raw, micro_batch).write.mode("overwrite").parquet(f"{self.root}/arrived/files")
+        """Stores the rows of the batch's newer files; returns the days that these hold, or no longer hold.
+
+        The result is ``kept``, one row per file and day; the caller releases it.
+        """
+        arrived = raw.groupBy(F.col("city").alias("city_name"), batch_of("file_name").alias("batch")).agg(
+            F.max("fetched_at").alias("fetched_at")
+        )
+        arrived = kept(arrived.where("batch is not null").withColumn("part", _part(F.col("batch"))))
+        self._newer(arrived, micro_batch).write.mode("overwrite").parquet(f"{self.root}/arrived/files")
+        arrived.unpersist()
         newer = self.spark.read.parquet(f"{self.root}/arrived/files")
         rows = matched(self.parse(raw).where("time is not null"), newer, [*FILE, "fetched_at"], "left_semi")
-        rows = rows.withColumn("present", F.lit(True)).persist()
+        rows = kept(rows.withColumn("present", F.lit(True)))
+        held = rows.select(*FILE, "fetched_at", "time", "present").distinct()
         before = newer.select(*FILE, "fetched_at", F.explode("before.days").alias("time"))
-        gone = matched(before, rows.select(*FILE, "time").distinct(), [*FILE, "time"], "left_anti")
-        changed = rows.unionByName(gone.withColumn("present", F.lit(False)), allowMissingColumns=True)
-        changed.write.mode("overwrite").parquet(f"{self.root}/arrived/rows")
+        gone = matched(before, held, [*FILE, "time"], "left_anti").withColumn("present", F.lit(False))
+        file_days = kept(held.unionByName(gone))
+        changed = rows.unionByName(file_days.where("not present"), allowMissingColumns=True)
+        upsert_store(self.spark, f"{self.root}/rows", changed, self.schema, distinct_days(file_days), keys=[*FILE, "time"])
         rows.unpersist()
-        changed = self.spark.read.schema(self.schema).parquet(f"{self.root}/arrived/rows")
-        upsert_store(self.spark, f"{self.root}/rows", changed, self.schema, distinct_days(changed), keys=[*FILE, "time"])
-        self._remember(newer, changed, micro_batch)
-        return changed.select(*KEYS).distinct()
+        self._remember(newer, file_days, micro_batch)
+        return file_days
 
-    def _remember(self, newer: DataFrame, changed: DataFrame, micro_batch: int) -> None:
-        days = changed.where("present").groupBy(*FILE).agg(F.collect_set("time").alias("days"))
+    def _remember(self, newer: DataFrame, file_days: DataFrame, micro_batch: int) -> None:
+        days = file_days.where("present").groupBy(*FILE).agg(F.collect_set("time").alias("days"))
         fresh = matched(newer, days, FILE, "left").withColumn("micro_batch", F.lit(micro_batch).cast("long"))
         parts = [r.part for r in newer.select("part").distinct().collect()]
         others = matched(self._files(parts), newer, FILE, "left_anti")
@@ -163,7 +176,10 @@ def distinct_days(rows: DataFrame) -> list:
     return [r.time for r in rows.select("time").distinct().collect()]
 
 
-def all_changed(parts: list[DataFrame]) -> tuple[DataFrame, list]:
-    """The city-days of all ``parts`` once, and their calendar days."""
-    changed = reduce(DataFrame.unionByName, parts).distinct()
-    return changed, distinct_days(changed)
+def all_changed(file_days: list[DataFrame]) -> tuple[DataFrame, list]:
+    """The city-days of all ``file_days`` once, ``kept`` in their place, and their calendar days."""
+    changed = kept(reduce(DataFrame.unionByName, [x.select(*KEYS) for x in file_days]).distinct())
+    days = distinct_days(changed)
+    for x in file_days:
+        x.unpersist()
+    return changed, days
