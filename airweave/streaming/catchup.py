@@ -17,8 +17,9 @@ from airweave.columns import COMBINED, RAW
 from airweave.operators.combine import combine
 from airweave.operators.pollution import file_day_groups, newest_group_per_day
 from airweave.operators.quality import corrupt_payloads
+from airweave.operators.raw import numbered
 from airweave.operators.weather import listed_weather_rows, newest_row_per_day
-from airweave.streaming.state import CityDays, FileRows, all_changed
+from airweave.streaming.state import CityDays, FileRows, all_changed, kept
 
 
 class CombinedCatchUp:
@@ -43,13 +44,18 @@ class CombinedCatchUp:
         return self.spark.read.parquet(f"{self.root}/rejects")
 
     def process(self, batch: DataFrame, micro_batch: int) -> None:
-        """``foreachBatch`` handler: merges one micro-batch."""
-        p_raw, w_raw = (batch.where(F.col("feed") == feed).select(*RAW) for feed in ("pollution", "weather"))
+        """``foreachBatch`` handler: merges one micro-batch.
+
+        Each use of ``batch`` reads all its files again, bodies of both feeds included, so the
+        rows of a feed are kept, dealt over tasks once for all that parse them.
+        """
+        p_raw, w_raw = (kept(numbered(batch.where(F.col("feed") == feed).select(*RAW))) for feed in ("pollution", "weather"))
         changed, days = all_changed([self.pollution.add(p_raw, micro_batch), self.weather.add(w_raw, micro_batch)])
         self.table.replace(changed, self._combine(self.pollution.of(changed, days), self.weather.of(changed, days)), days)
         rejects = corrupt_payloads(p_raw, "pollution").unionByName(corrupt_payloads(w_raw, "weather"))
         rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/micro_batch={micro_batch}")
-        changed.unpersist()
+        for rows in (changed, p_raw, w_raw):
+            rows.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Starts the stream; with ``available_now`` it stops once caught up."""
